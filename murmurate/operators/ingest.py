@@ -40,6 +40,12 @@ def rejected_lines(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("reason").isNotNull()).select("line_id", "received_at", "reason")
 
 
+def accepted_posts_with_time(feed_lines: DataFrame) -> DataFrame:
+    """Posts with their parsed ``created_at`` as well."""
+    return checked_lines(feed_lines).where(F.col("reason").isNull()).select(
+        *POST_COLUMNS, "created_at")
+
+
 def parse_feed(feed_lines: DataFrame) -> DataFrame:
     """Posts from raw feed lines (redeliveries kept as their own rows)."""
     return accepted_posts(checked_lines(feed_lines))

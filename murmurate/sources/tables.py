@@ -105,9 +105,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, path: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming scan of a folder (or file glob) of one table's Parquet files."""
+                 max_files_per_trigger: int | None = None, single_file: bool | None = None) -> DataFrame:
+    """Streaming scan of one table's Parquet files: a folder that files land
+    in, a glob, or one file (``*.parquet``).
+
+    The file stream source treats a plain path as a folder, so a single file
+    is passed as a one-file glob (its last character in brackets).
+    """
     reader = spark.readStream.schema(SCHEMAS[name])
+    path = path.rstrip("/")
+    if single_file if single_file is not None else path.endswith(".parquet"):
+        path = f"{path[:-1]}[{path[-1]}]"
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)
