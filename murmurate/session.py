@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -12,14 +13,19 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Models, result tables and stream checkpoints live here, so every executor
-    and a restarted driver see them. The setting must be present: on a cluster
-    it points at shared storage, never at a machine-local folder.
+    and a restarted driver see them. On a cluster the setting must be present
+    and point at shared storage; only a local-mode session without it gets a
+    fresh folder of its own (as in tests), recorded back into the session.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(for example on HDFS or an object store) before running jobs")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a shared folder "
+                "(for example on HDFS or an object store) before running jobs")
+        root = tempfile.mkdtemp(prefix="run-")
+        spark.conf.set("spark.checkpoint.dir", root)
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
