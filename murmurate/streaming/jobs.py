@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from murmurate.functions.text import hashtags_of
 from murmurate.operators import ingest, trends
 from murmurate.operators import sentiment as sm
 
@@ -63,8 +64,14 @@ def closed_trend_windows(messages: DataFrame, lateness: str = "20 minutes",
     Messages later than ``lateness`` behind the newest seen are dropped.
     """
     pane = trends.pane_seconds_for(size_seconds, slide_seconds)
-    mentions = trends.hashtag_mentions(ingest.decode_messages(messages), ["ts"])
-    panes = (mentions.withWatermark("ts", lateness)
+    # Every decoded message advances event time, including one without tags
+    # (such as an idle heartbeat): it yields one row with a null tag, counted
+    # in its pane like a tag and dropped only when windows are ranked. A
+    # filter on the tags would be pushed below the watermark and hide it.
+    texts = ingest.decode_messages(messages)
+    mentions = (texts.select("ts", F.explode_outer(hashtags_of(F.col("text"))).alias("hashtag"))
+                .withWatermark("ts", lateness))
+    panes = (mentions
              .groupBy(F.window("ts", f"{pane} seconds").alias("pane"), "hashtag")
              .agg(F.count(F.lit(1)).alias("cnt")))
     windows = (panes.groupBy(F.window(F.window_time("pane"), f"{size_seconds} seconds",
@@ -86,7 +93,8 @@ def start_trending(messages: DataFrame, table: str, checkpoint: str, k: int = 10
     windows = closed_trend_windows(messages, lateness, size_seconds, slide_seconds)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        ranked = trends.rank_within(batch, ["window_end"], k).select(
+        tagged = batch.where(F.col("hashtag").isNotNull())
+        ranked = trends.rank_within(tagged, ["window_end"], k).select(
             "window_end", "rank", "hashtag", "cnt")
         write_batch(ranked, table, batch_id)
 
