@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from murmurate.operators import ingest, trends
+from murmurate.operators import approx, ingest, trends
 from murmurate.sources.tables import read_table
 
 # Reference semantics of the trend job: 600 s windows every 5 s, top 10.
@@ -85,3 +85,15 @@ SELECT window_end, CAST(row_number() OVER (
   PARTITION BY window_end ORDER BY cnt DESC, hashtag) AS INT) AS rank, hashtag, cnt
 FROM win QUALIFY rank <= 10
 """
+
+
+def heavy_hitter_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.heavy_hitters(topic_mentions(spark, data_dir), share=0.01)
+
+
+def approx_trending_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_trending(topic_mentions(spark, data_dir), TOP_K, WINDOW_SECONDS, SLIDE_SECONDS)
+
+
+def approx_distinct_hashtags_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_distinct_per_window(topic_mentions(spark, data_dir), WINDOW_SECONDS, SLIDE_SECONDS)
