@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Transformer
-from pyspark.ml.feature import CountVectorizerModel, NGram, StopWordsRemover, Tokenizer
+from pyspark.ml.feature import CountVectorizerModel, HashingTF, NGram, StopWordsRemover, Tokenizer
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCol, HasOutputCol
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
@@ -83,6 +83,27 @@ def rank_terms(stats: DataFrame, vocab_size: int, group: list[str] | None = None
     return ranked.where(F.col("term_index") < vocab_size)
 
 
+SPARSE_VECTOR = "struct<v:struct<type:tinyint,size:int,indices:array<int>,values:array<double>>>"
+
+
+def sparse_entries(vector: Column) -> Column:
+    """The (index, value) entries of a sparse ML vector as an array of
+    structs, unpacked in the JVM through the vector's JSON form."""
+    s = F.from_json(F.to_json(F.struct(vector.alias("v"))), SPARSE_VECTOR).getField("v")
+    return F.arrays_zip(s.getField("indices").alias("index"), s.getField("values").alias("value"))
+
+
+def hashed_counts(rows: DataFrame, terms_col: str, keep: list[str],
+                  num_features: int = 1 << 16) -> DataFrame:
+    """keep + bucket + tf: per row, the number of its terms in each hashed
+    bucket that has any. The bucket is Spark's HashingTF index: 32-bit
+    MurmurHash3 (x86, seed 42) of the term's UTF-8 bytes, modulo
+    ``num_features`` made non-negative."""
+    tf = HashingTF(inputCol=terms_col, outputCol="_tf", numFeatures=num_features).transform(rows)
+    return (tf.select(*keep, F.explode(sparse_entries(F.col("_tf"))).alias("e"))
+            .select(*keep, F.col("e.index").alias("bucket"), F.col("e.value").cast("long").alias("tf")))
+
+
 class RankedVocabulary(Estimator, HasInputCol, HasOutputCol,
                        DefaultParamsReadable, DefaultParamsWritable):
     """A CountVectorizer whose vocabulary is chosen deterministically.

@@ -89,6 +89,11 @@ def ngram_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("row_no", "n", F.col("pos").cast("int").alias("pos"), "term")
 
 
+def hashed_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = _terms(corpus_scan(spark, data_dir)).select("row_no", "terms")
+    return fx.hashed_counts(rows, "terms", ["row_no"], HASHED_FEATURES)
+
+
 def token_blocklist(spark: SparkSession, data_dir: str) -> DataFrame:
     stage = fx.TokenBlocklist(inputCol="tokens", blocked=["http:"])
     return stage.transform(_tokens(corpus_scan(spark, data_dir))).select("row_no", "class")
