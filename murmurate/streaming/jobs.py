@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from murmurate.functions.text import hashtags_of
-from murmurate.operators import ingest, trends
+from murmurate.operators import ingest, trends, upsert
 from murmurate.operators import sentiment as sm
 
 TREND_REFRESH = "5 seconds"
@@ -160,6 +160,47 @@ def start_feed_ingest(feed_lines: DataFrame, posts_table: str, quarantine_table:
     return _trigger(writer, available_now, TREND_REFRESH).start()
 
 
+# ------------------------------------------------------------------ posts upsert
+
+def start_posts_upsert(feed_lines: DataFrame, table: str, checkpoint: str, source: str = "feed",
+                       available_now: bool = False) -> StreamingQuery:
+    """Merge arriving feed lines into the posts table keyed by post id.
+
+    Each batch writes only its own post states, to the partition named by
+    the source and batch id (overwritten when that batch is replayed from
+    the checkpoint); the table is the merge of all partitions
+    (``read_posts``), so writing costs the batch, not the table. A second
+    source replaying lines already merged adds partitions that change
+    nothing. ``compact_posts`` folds the partitions into one.
+    """
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        posts = ingest.accepted_posts_with_time(batch)
+        (upsert.post_states(posts).write.mode("overwrite")
+         .parquet(posixpath.join(table, f"batch={source}-{batch_id}")))
+
+    writer = feed_lines.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now, TREND_REFRESH).start()
+
+
+def read_post_states(spark: SparkSession, table: str) -> DataFrame:
+    states = (spark.read.option("basePath", table).schema(upsert.STATE_SCHEMA + ", batch string")
+              .parquet(table).drop("batch"))
+    return upsert.merge_states(states)
+
+
+def read_posts(spark: SparkSession, table: str) -> DataFrame:
+    """The current posts table: all batch states merged."""
+    return upsert.posts_table(read_post_states(spark, table))
+
+
+def compact_posts(spark: SparkSession, table: str, into: str) -> None:
+    """Write the merged states of a posts table as the single partition of
+    another table folder, from which merging continues with later batches."""
+    read_post_states(spark, table).write.mode("overwrite").parquet(
+        posixpath.join(into, "batch=compacted-0"))
+
+
 # ------------------------------------------------------------------ publish to the topic
 
 def topic_sink(messages: DataFrame, sink: str, checkpoint: str, fmt: str = "parquet",
