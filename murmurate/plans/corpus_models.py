@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from murmurate.operators import features as fx
 from murmurate.operators import sentiment as sm
-from murmurate.session import work_path
+from murmurate.session import new_run_path, work_path
+from murmurate.sources import corpus_csv
 from murmurate.sources.tables import read_table
 
 SPLITS = ("train", "validation")
@@ -44,6 +45,13 @@ def corpus_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return fx.corpus_rows(read_table(spark, data_dir, "train_rows"))
 
 
+def corpus_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the corpus as CSV files and scan them back: class, text."""
+    path = new_run_path(spark, "corpus_csv")
+    corpus_csv.write_corpus_csv(read_table(spark, data_dir, "train_rows"), path)
+    return corpus_csv.corpus_pairs(corpus_csv.read_corpus_csv(spark, path))
+
+
 def train_validation_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return corpus(spark, data_dir).select("row_no", "split")
 
