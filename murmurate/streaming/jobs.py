@@ -264,13 +264,19 @@ def scored_messages(messages: DataFrame, model: PipelineModel, batch_seconds: in
 
 
 def start_scoring(messages: DataFrame, model_path: str, table: str, checkpoint: str,
-                  batch_seconds: int = 10, available_now: bool = False) -> StreamingQuery:
+                  batch_seconds: int = 10, available_now: bool = False,
+                  model_label: str | None = None) -> StreamingQuery:
     """Score each arriving message with a saved model and append the scored,
     flagged rows to a table. The model is loaded once, when the query starts;
-    restart the query (same checkpoint) to serve another model. Scoring is a
-    stateless projection, so it needs no shuffle and no state store."""
+    stop the query and start it again on the same checkpoint and table to
+    serve another model: it resumes after the last committed batch, so no
+    message is lost or scored twice. With ``model_label`` each row also
+    names the model that scored it. Scoring is a stateless projection, so it
+    needs no shuffle and no state store."""
     model = sm.load(model_path)
     scored = scored_messages(messages, model, batch_seconds)
+    if model_label is not None:
+        scored = scored.withColumn("model", F.lit(model_label))
     writer = (scored.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).option("path", table))
     return _trigger(writer, available_now, SCORING_REFRESH).start()
