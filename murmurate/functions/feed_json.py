@@ -22,31 +22,31 @@ TEXT_NOT_STRING = "text_not_string"
 REASONS = (NULL_PAYLOAD, EMPTY_PAYLOAD, BAD_JSON, NOT_OBJECT, NO_TEXT, TEXT_NOT_STRING)
 
 
-def parsed_payload(payload: Column) -> Column:
-    """A struct of the checks and extracted members of one raw payload.
+def let(value: Column, body) -> Column:
+    """Bind ``value`` once and evaluate ``body(value)``.
 
-    Fields: ``value`` (the whole document as VARIANT, null unless strict
-    JSON), ``members`` (``text``, ``id`` and ``created_at`` as VARIANT, null
-    unless the document is an object), ``reason`` (null when accepted),
-    ``text``, ``post_id``.
+    Column expressions built in Python inline a shared sub-expression at
+    every use, so the JSON parser would run once per reference. A
+    one-element ``transform`` evaluates ``value`` a single time and hands it
+    to the body as a lambda variable.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]")))
-    elements = F.try_variant_get(wrapped, "$", "array<variant>")
-    value = F.when(F.size(elements) == 1, F.element_at(elements, 1))
-    members = F.try_variant_get(value, "$", "struct<text variant, id variant, created_at variant>")
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def _checked(payload: Column, value: Column, members: Column) -> Column:
     text_v = members.getField("text")
-    text_type = F.schema_of_variant(text_v)
     id_v = members.getField("id")
+    created_v = members.getField("created_at")
     reason = (F.when(payload.isNull(), F.lit(NULL_PAYLOAD))
               .when(F.length(payload) == 0, F.lit(EMPTY_PAYLOAD))
               .when(value.isNull(), F.lit(BAD_JSON))
               .when(members.isNull(), F.lit(NOT_OBJECT))
               .when(text_v.isNull(), F.lit(NO_TEXT))
-              .when(text_type != F.lit("STRING"), F.lit(TEXT_NOT_STRING)))
+              .when(F.schema_of_variant(text_v) != F.lit("STRING"), F.lit(TEXT_NOT_STRING)))
     post_id = F.when(F.schema_of_variant(id_v) == F.lit("BIGINT"),
                      F.try_variant_get(id_v, "$", "bigint"))
-    created_at = F.when(F.schema_of_variant(members.getField("created_at")) == F.lit("STRING"),
-                        F.try_variant_get(members.getField("created_at"), "$", "string"))
+    created_at = F.when(F.schema_of_variant(created_v) == F.lit("STRING"),
+                        F.try_variant_get(created_v, "$", "string"))
     return F.struct(
         reason.alias("reason"),
         F.when(reason.isNull(), F.try_variant_get(text_v, "$", "string")).alias("text"),
@@ -55,6 +55,24 @@ def parsed_payload(payload: Column) -> Column:
     )
 
 
+def parsed_payload(payload: Column) -> Column:
+    """A struct of the checks and extracted members of one raw payload.
+
+    Fields: ``reason`` (null when accepted), ``text``, ``post_id``,
+    ``created_at_text``. The payload is parsed once: the parse, the single
+    array element and the object's members are each bound by ``let``.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]")))
+
+    def with_elements(elements: Column) -> Column:
+        single = F.when(F.size(elements) == 1, F.element_at(elements, 1))
+        return let(single, lambda value: let(
+            F.try_variant_get(value, "$", "struct<text variant, id variant, created_at variant>"),
+            lambda members: _checked(payload, value, members)))
+
+    return let(F.try_variant_get(wrapped, "$", "array<variant>"), with_elements)
+
+
 def post_time(created_at_text: Column) -> Column:
     """Parse the feed's ``created_at`` text (``Mon Mar 02 01:02:03 +0000 2026``)
     as an instant, applying its numeric offset; null when not in that form.
