@@ -99,9 +99,25 @@ def table_path(data_dir: str, name: str) -> str:
     return posixpath.join(data_dir, f"{name}.parquet")
 
 
+# Tables that grow with the data; the rest are small configuration tables.
+GROWING = {"feed_lines", "topic_messages", "train_rows", "dashboard_polls", "events",
+           "documents", "labels"}
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Batch scan of one input table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Batch scan of one input table with its declared schema.
+
+    A growing table whose files give fewer scan splits than the session has
+    cores (a small table in few row groups) is spread round-robin over the
+    cores, so the parsing, tokenizing and fitting after the scan run in
+    parallel. A large table already gives many splits and is not shuffled.
+    """
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    if name in GROWING:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def stream_table(spark: SparkSession, path: str, name: str,
