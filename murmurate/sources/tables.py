@@ -135,3 +135,12 @@ def stream_table(spark: SparkSession, path: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)
+
+
+def register_tables(spark: SparkSession, data_dir: str, names: list[str] | None = None) -> list[str]:
+    """Expose input tables as temporary views under their own names, so that
+    they (and job results registered the same way) can be queried in SQL."""
+    names = names or sorted(SCHEMAS)
+    for name in names:
+        read_table(spark, data_dir, name).createOrReplaceTempView(name)
+    return names

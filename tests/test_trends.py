@@ -90,3 +90,14 @@ def test_top10_and_entrants(spark, sf0001):
     inside = entr.join(prev, ["window_end", "hashtag"])
     assert inside.count() == 0
     assert entr.count() <= ranked.count()
+
+
+def test_sql_over_registered_views(spark, sf0001):
+    from murmurate.sources.tables import register_tables
+    register_tables(spark, sf0001, ["topic_messages"])
+    topic_trends.running_hashtag_totals(spark, sf0001).createOrReplaceTempView("hashtags")
+    by_sql = spark.sql("SELECT hashtag, cnt FROM hashtags ORDER BY cnt DESC, hashtag LIMIT 10").collect()
+    top = topic_trends.hashtag_top10(spark, sf0001).orderBy("rank").collect()
+    assert [(r.hashtag, r.cnt) for r in by_sql] == [(r.hashtag, r.cnt) for r in top]
+    n = spark.sql("SELECT count(*) AS n FROM topic_messages").first().n
+    assert n == spark.read.parquet(os.path.join(sf0001, "topic_messages.parquet")).count()
