@@ -63,6 +63,26 @@ def label_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return indexer.transform(counts).select("class", "label", "n")
 
 
+# DuckDB statements over the train_rows table, used by the tests as an
+# independent check of the scan, the split and the label map.
+CORPUS_SCAN_SQL = """
+SELECT row_no, CAST(polarity AS INT) AS class, coalesce(text, '') AS text FROM train_rows
+"""
+
+TRAIN_VALIDATION_SPLIT_SQL = """
+SELECT row_no,
+       CASE WHEN CAST('0x' || substr(md5('42:' || CAST(row_no AS VARCHAR)), 1, 8) AS UBIGINT) % 100 < 80
+            THEN 'train' ELSE 'validation' END AS split
+FROM train_rows
+"""
+
+LABEL_INDEX_SQL = """
+SELECT CAST(polarity AS INT) AS class,
+       CASE polarity WHEN 0 THEN 0.0 WHEN 4 THEN 1.0 END AS label, count(*) AS n
+FROM train_rows GROUP BY polarity
+"""
+
+
 def _tokens(rows: DataFrame) -> DataFrame:
     return fx.tokenizer("text", "tokens").transform(rows)
 

@@ -67,8 +67,55 @@ def scoring_batches(spark: SparkSession, data_dir: str, batch_seconds: int = 10)
     return scoring_input(message_texts(spark, data_dir), batch_seconds)
 
 
-# DuckDB statement of trending_hashtags over the topic_messages table, used
-# by the tests as an independent check of the pane rewrite.
+# DuckDB statements over the topic_messages table, used by the tests as an
+# independent check of the jobs above (the sliding windows without panes).
+# DuckDB's lower() maps U+0130 (dotted capital I) to a plain i; the full
+# Unicode lower-case mapping that Spark applies is i followed by U+0307.
+_LOWER_W = "lower(replace(w, chr(304), 'i' || chr(775)))"
+_LOWER_TEXT = "lower(replace(text, chr(304), 'i' || chr(775)))"
+
+_MESSAGES = r"""
+msg AS (
+  SELECT * FROM (SELECT msg_id, broker_ts AS ts, try(decode(msg_value)) AS text
+  FROM topic_messages WHERE msg_value IS NOT NULL) WHERE text IS NOT NULL),
+mentions AS (
+  SELECT * FROM (SELECT msg_id, ts, unnest(string_split(text, ' ')) AS w,
+                        unnest(range(0, len(string_split(text, ' ')))) AS pos FROM msg)
+  WHERE starts_with(w, '#') AND length(w) > 1)"""
+
+MESSAGE_TEXT_DECODE_SQL = "WITH" + _MESSAGES + "\nSELECT msg_id, ts, text FROM msg"
+
+HASHTAG_EXTRACT_SQL = ("WITH" + _MESSAGES +
+                       "\nSELECT msg_id, CAST(pos AS INT) AS pos, " + _LOWER_W + " AS hashtag FROM mentions")
+
+RUNNING_HASHTAG_TOTALS_SQL = ("WITH" + _MESSAGES +
+                              "\nSELECT " + _LOWER_W + " AS hashtag, count(*) AS cnt FROM mentions GROUP BY 1")
+
+HASHTAG_TOP10_SQL = "WITH" + _MESSAGES + """,
+totals AS (SELECT """ + _LOWER_W + r""" AS hashtag, count(*) AS cnt FROM mentions GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY cnt DESC, hashtag) AS INT) AS rank, hashtag, cnt
+FROM totals QUALIFY rank <= 10
+"""
+
+PANE_COUNTS_SQL = "WITH" + _MESSAGES + """
+SELECT make_timestamp(epoch_us(ts) // 5000000 * 5000000) AS pane_start, """ + _LOWER_W + r""" AS hashtag,
+       count(*) AS cnt
+FROM mentions GROUP BY 1, 2
+"""
+
+SLIDING_WINDOW_COUNTS_SQL = "WITH" + _MESSAGES + """,
+panes AS (SELECT epoch_us(ts) // 5000000 AS pane, """ + _LOWER_W + r""" AS hashtag, count(*) AS n
+          FROM mentions GROUP BY 1, 2)
+SELECT make_timestamp((pane + i) * 5000000) AS window_end, hashtag, CAST(sum(n) AS BIGINT) AS cnt
+FROM panes, range(1, 121) r(i) GROUP BY 1, 2
+"""
+
+SCORING_BATCHES_SQL = "WITH" + _MESSAGES + """
+SELECT msg_id, make_timestamp((epoch_us(ts) // 10000000 + 1) * 10000000) AS window_end,
+       """ + _LOWER_TEXT + r""" AS text
+FROM msg WHERE length(text) > 0
+"""
+
 TRENDING_HASHTAGS_SQL = r"""
 WITH msg AS (
   SELECT * FROM (SELECT msg_id, broker_ts AS ts, try(decode(msg_value)) AS text
@@ -76,7 +123,7 @@ WITH msg AS (
 tok AS (
   SELECT epoch_us(ts) // 5000000 AS pane, unnest(string_split(text, ' ')) AS w FROM msg),
 panes AS (
-  SELECT pane, lower(w) AS hashtag, count(*) AS n
+  SELECT pane, """ + _LOWER_W + r""" AS hashtag, count(*) AS n
   FROM tok WHERE starts_with(w, '#') AND length(w) > 1 GROUP BY 1, 2),
 win AS (
   SELECT make_timestamp((pane + i) * 5000000) AS window_end, hashtag, CAST(sum(n) AS BIGINT) AS cnt
@@ -86,6 +133,13 @@ SELECT window_end, CAST(row_number() OVER (
 FROM win QUALIFY rank <= 10
 """
 
+TREND_ENTRANTS_SQL = r"""
+WITH ranked AS (""" + TRENDING_HASHTAGS_SQL + r""")
+SELECT r.window_end, r.hashtag, r.rank, r.cnt FROM ranked r
+WHERE NOT EXISTS (SELECT 1 FROM ranked p WHERE p.hashtag = r.hashtag
+                  AND p.window_end = r.window_end - INTERVAL 5 SECOND)
+"""
+
 
 def heavy_hitter_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.heavy_hitters(topic_mentions(spark, data_dir), share=0.01)
