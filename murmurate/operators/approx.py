@@ -49,12 +49,10 @@ def heavy_hitters(mentions: DataFrame, share: float = 0.01, k: int = 2000,
     """
     panes = trends.pane_counts(mentions, pane_seconds, ts_col)
     summary = frequent_summary(panes, ["pane_start"], k)
-    total = panes.agg(F.sum("cnt").alias("m"))
+    # M is one number: a global sum whose partial sums are combined per task.
+    m = panes.agg(F.sum("cnt")).first()[0] or 0
     est = summary.groupBy("hashtag").agg(F.sum("cnt").cast("long").alias("est_cnt"))
-    threshold = F.col("m") * F.lit(share) - F.col("m") / F.lit(k + 1)
-    # The total is a single row; the cross join with it is a broadcast of one value.
-    return (est.crossJoin(F.broadcast(total)).where(F.col("est_cnt") >= threshold)
-            .select("hashtag", "est_cnt"))
+    return est.where(F.col("est_cnt") >= F.lit(m * share - m / (k + 1))).select("hashtag", "est_cnt")
 
 
 def approx_trending(mentions: DataFrame, k_top: int = 10, size_seconds: int = 600,
