@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from murmurate.functions.text import hashtags_of
 from murmurate.operators import dashboard, trends
 from murmurate.plans import corpus_models as cm
 from murmurate.plans.topic_trends import (
@@ -36,10 +37,15 @@ def negative_share_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sentiment_by_hashtag(spark: SparkSession, data_dir: str) -> DataFrame:
-    scores = nb_message_scores(spark, data_dir).select("msg_id", "is_negative")
-    tags = (trends.hashtag_mentions(message_texts(spark, data_dir), ["msg_id"])
-            .distinct())
-    return (tags.join(scores, "msg_id").groupBy("hashtag")
+    """Per tag, scored messages using it and how many of them are flagged.
+
+    Tags are taken from each scored row's own (lower-cased) text, once per
+    message, so no join of tags with scores is needed.
+    """
+    scores = nb_message_scores(spark, data_dir)
+    tags = scores.select(F.explode(F.array_distinct(hashtags_of(F.col("text")))).alias("hashtag"),
+                         "is_negative")
+    return (tags.groupBy("hashtag")
             .agg(F.count(F.lit(1)).alias("n_messages"),
                  F.count(F.when(F.col("is_negative"), True)).alias("n_negative"))
             .withColumn("negative_share", F.col("n_negative") / F.col("n_messages")))

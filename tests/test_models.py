@@ -40,3 +40,28 @@ def test_training_reports_both_splits(spark, sf0001):
     total = spark.read.parquet(f"{sf0001}/train_rows.parquet").count()
     assert acc["train"].n + acc["validation"].n == total
     assert acc["train"].accuracy > 0.5
+
+
+def test_one_pass_views_equal_their_join_definitions(spark, sf0001):
+    from pyspark.sql import functions as F
+
+    from murmurate.operators import trends
+    from murmurate.plans import feed
+    from murmurate.plans import sentiment_views as sv
+    from murmurate.plans import topic_trends
+
+    def counted(df, by, n_name):
+        return (df.groupBy(*by).agg(F.count(F.lit(1)).alias(n_name),
+                                    F.count(F.when(F.col("is_negative"), True)).alias("n_negative")))
+
+    scores = feed.feed_post_scores(spark, sf0001)
+    by_join = counted(feed.keyword_matches(spark, sf0001).join(scores, "line_id"),
+                      ["keyword_id", "keyword"], "n_posts")
+    one_pass = feed.sentiment_by_keyword(spark, sf0001)
+    assert one_pass.exceptAll(by_join).count() == 0 and by_join.exceptAll(one_pass).count() == 0
+
+    msg = sv.nb_message_scores(spark, sf0001).select("msg_id", "is_negative")
+    tags = trends.hashtag_mentions(topic_trends.message_texts(spark, sf0001), ["msg_id"]).distinct()
+    by_join = counted(tags.join(msg, "msg_id"), ["hashtag"], "n_messages")
+    one_pass = sv.sentiment_by_hashtag(spark, sf0001).drop("negative_share")
+    assert one_pass.exceptAll(by_join).count() == 0 and by_join.exceptAll(one_pass).count() == 0
