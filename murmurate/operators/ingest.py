@@ -30,20 +30,34 @@ def checked_lines(feed_lines: DataFrame) -> DataFrame:
         post_time(F.col("p.created_at_text")).alias("created_at"))
 
 
+def _where_parsed(checked: DataFrame, keep, columns: list[str]) -> DataFrame:
+    """Rows of ``checked`` whose parse result passes ``keep``, selected by a
+    generator over the computed row.
+
+    A filter on a column computed by a projection is pushed below it with a
+    copy of the expression, which would run the JSON parser twice per line;
+    a generator reads the projected row as it is.
+    """
+    fields = columns if "reason" in columns else ["reason", *columns]
+    row = F.struct(*[F.col(c) for c in fields])
+    return checked.select(F.inline(F.filter(F.array(row), keep))).select(*columns)
+
+
 def accepted_posts(checked: DataFrame) -> DataFrame:
     """The posts table: lines whose payload is a JSON object with string text."""
-    return checked.where(F.col("reason").isNull()).select(*POST_COLUMNS)
+    return _where_parsed(checked, lambda r: r["reason"].isNull(), POST_COLUMNS)
 
 
 def rejected_lines(checked: DataFrame) -> DataFrame:
     """The quarantine table: every other line, with the first failed check."""
-    return checked.where(F.col("reason").isNotNull()).select("line_id", "received_at", "reason")
+    return _where_parsed(checked, lambda r: r["reason"].isNotNull(),
+                         ["line_id", "received_at", "reason"])
 
 
 def accepted_posts_with_time(feed_lines: DataFrame) -> DataFrame:
     """Posts with their parsed ``created_at`` as well."""
-    return checked_lines(feed_lines).where(F.col("reason").isNull()).select(
-        *POST_COLUMNS, "created_at")
+    return _where_parsed(checked_lines(feed_lines), lambda r: r["reason"].isNull(),
+                         POST_COLUMNS + ["created_at"])
 
 
 def parse_feed(feed_lines: DataFrame) -> DataFrame:
