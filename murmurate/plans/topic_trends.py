@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from murmurate.operators import approx, ingest, trends
 from murmurate.sources.tables import read_table
 
-# Reference semantics of the trend job: 600 s windows every 5 s, top 10.
+# The trend job: 600 s windows every 5 s, top 10 tags per window.
 WINDOW_SECONDS = 600
 SLIDE_SECONDS = 5
 TOP_K = 10
