@@ -65,3 +65,31 @@ def test_one_pass_views_equal_their_join_definitions(spark, sf0001):
     by_join = counted(tags.join(msg, "msg_id"), ["hashtag"], "n_messages")
     one_pass = sv.sentiment_by_hashtag(spark, sf0001).drop("negative_share")
     assert one_pass.exceptAll(by_join).count() == 0 and by_join.exceptAll(one_pass).count() == 0
+
+
+def test_long_form_features_equal_fitted_stages(spark, sf0001):
+    from pyspark.ml.feature import IDFModel
+    from pyspark.sql import functions as F
+
+    model, rows = cm.fit_recipe(spark, sf0001, "naive_bayes")
+    cv = next(s for s in model.stages if isinstance(s, CountVectorizerModel))
+    idf_model = next(s for s in model.stages if isinstance(s, IDFModel))
+    vocab = (cm.vocabulary(spark, sf0001).where((F.col("recipe") == "naive_bayes") & (F.col("n") == 1))
+             .orderBy("term_index").collect())
+    assert [r.term for r in vocab] == list(cv.vocabulary)
+    idf = {r.term_index: r.idf for r in cm.idf_weights(spark, sf0001)
+           .where(F.col("recipe") == "naive_bayes").collect()}
+    fitted = idf_model.idf.toArray()
+    assert len(idf) == len(fitted)
+    for i, v in idf.items():
+        assert math.isclose(v, fitted[i], rel_tol=1e-9, abs_tol=1e-12)
+    # Per-row counts against the fitted vectorizer applied to the same rows.
+    tokenize, drop_stop_words = model.stages[0], model.stages[1]
+    tf = cv.transform(drop_stop_words.transform(tokenize.transform(rows)))
+    vectors = {r.row_no: r.tf_1 for r in tf.select("row_no", "tf_1").collect()}
+    counts = {}
+    for r in cm.term_counts(spark, sf0001).collect():
+        counts.setdefault(r.row_no, {})[r.term_index] = r.tf
+    for row_no, vec in vectors.items():
+        expected = {int(i): int(v) for i, v in zip(vec.indices, vec.values)}
+        assert counts.get(row_no, {}) == expected
