@@ -75,12 +75,18 @@ def term_stats(df: DataFrame, id_col: str, terms_col: str) -> DataFrame:
                                        F.count(F.lit(1)).alias("doc_freq"))
 
 
-def rank_terms(stats: DataFrame, vocab_size: int, group: list[str] | None = None) -> DataFrame:
+def rank_terms(stats: DataFrame, vocab_size: int) -> DataFrame:
     """Rank terms by total descending, then term ascending (code point order);
-    term_index is the 0-based rank; keep term_index < vocab_size."""
-    w = Window.partitionBy(*(group or [])).orderBy(F.desc("total"), F.asc("term"))
-    ranked = stats.withColumn("term_index", (F.row_number().over(w) - 1).cast("int"))
-    return ranked.where(F.col("term_index") < vocab_size)
+    term_index is the 0-based rank; keep term_index < vocab_size.
+
+    The top ``vocab_size`` terms are selected first (TakeOrderedAndProject:
+    each task keeps only its own top terms in a bounded queue), so only
+    those rows, bounded by the recipe, are numbered in one partition; the
+    full term list is never sorted in a single task.
+    """
+    order = [F.desc("total"), F.asc("term")]
+    top = stats.orderBy(*order).limit(vocab_size)
+    return top.withColumn("term_index", (F.row_number().over(Window.orderBy(*order)) - 1).cast("int"))
 
 
 SPARSE_VECTOR = "struct<v:struct<type:tinyint,size:int,indices:array<int>,values:array<double>>>"
