@@ -68,11 +68,21 @@ def term_totals(df: DataFrame, terms_col: str) -> DataFrame:
 
 
 def term_stats(df: DataFrame, id_col: str, terms_col: str) -> DataFrame:
-    """term, total, doc_freq over the rows of ``df``."""
-    per_row = (df.select(id_col, F.explode(F.col(terms_col)).alias("term"))
-               .groupBy(id_col, "term").agg(F.count(F.lit(1)).alias("tf")))
-    return per_row.groupBy("term").agg(F.sum("tf").cast("long").alias("total"),
-                                       F.count(F.lit(1)).alias("doc_freq"))
+    """term, total, doc_freq over the rows of ``df``.
+
+    Each row contributes one (term, 1, 0) per occurrence and one (term, 0, 1)
+    per distinct term, built inside the row; a single aggregation on the term
+    (partial sums before the shuffle) then gives both counts. ``id_col`` names
+    the row but is not needed for the counts.
+    """
+    terms = F.col(terms_col)
+    marks = F.concat(
+        F.transform(terms, lambda t: F.struct(t.alias("term"), F.lit(1).alias("occ"), F.lit(0).alias("doc"))),
+        F.transform(F.array_distinct(terms),
+                    lambda t: F.struct(t.alias("term"), F.lit(0).alias("occ"), F.lit(1).alias("doc"))))
+    return (df.select(F.inline(marks))
+            .groupBy("term").agg(F.sum("occ").cast("long").alias("total"),
+                                 F.sum("doc").cast("long").alias("doc_freq")))
 
 
 def rank_terms(stats: DataFrame, vocab_size: int) -> DataFrame:
