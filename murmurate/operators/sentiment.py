@@ -154,3 +154,43 @@ def scoring_input(messages: DataFrame, batch_seconds: int = 10) -> DataFrame:
     window_end = F.timestamp_micros(us - F.pmod(us, F.lit(step)) + F.lit(step))
     return (messages.select("msg_id", window_end.alias("window_end"), F.lower("text").alias("text"))
             .where(F.length("text") > 0))
+
+
+def negative_share_jumps(tagged: DataFrame, min_messages: int = 5,
+                         min_jump: float = 0.25) -> DataFrame:
+    """Tags whose share of flagged messages rises by at least ``min_jump``
+    from one window to the next.
+
+    ``tagged`` holds one row per (message, distinct tag): window_start,
+    window_seconds-aligned, hashtag, is_negative. Both windows need at least
+    ``min_messages`` messages with the tag. Counting runs per (window, tag)
+    with partial aggregation before the shuffle. Each count row is then sent
+    both to its own window and, as the previous share, to the next window, and
+    a second aggregation on (window, tag) pairs them: the scored input is
+    planned once, and a tag used by most messages costs one row per window.
+    """
+    counts = (tagged.groupBy("window_start", "window_end", "hashtag")
+              .agg(F.count(F.lit(1)).alias("n_messages"),
+                   F.count(F.when(F.col("is_negative"), True)).alias("n_negative"))
+              .where(F.col("n_messages") >= min_messages))
+    length = F.col("window_end") - F.col("window_start")
+    as_current = F.struct(F.col("window_start").alias("start"), F.col("window_end").alias("end"),
+                          F.col("n_messages").alias("n"), F.col("n_negative").alias("neg"),
+                          F.lit(False).alias("is_prev"))
+    as_previous = F.struct(F.col("window_end").alias("start"),
+                           (F.col("window_end") + length).alias("end"),
+                           F.col("n_messages").alias("n"), F.col("n_negative").alias("neg"),
+                           F.lit(True).alias("is_prev"))
+    sides = counts.select("hashtag", F.explode(F.array(as_current, as_previous)).alias("s"))
+    cur = ~F.col("s.is_prev")
+    paired = (sides.groupBy(F.col("s.start").alias("window_start"),
+                            F.col("s.end").alias("window_end"), "hashtag")
+              .agg(F.max(F.when(cur, F.col("s.n"))).alias("n_messages"),
+                   F.max(F.when(cur, F.col("s.neg"))).alias("n_negative"),
+                   F.max(F.when(~cur, F.col("s.neg") / F.col("s.n"))).alias("prev_negative_share"))
+              .where(F.col("n_messages").isNotNull() & F.col("prev_negative_share").isNotNull()))
+    return (paired.withColumn("negative_share", F.col("n_negative") / F.col("n_messages"))
+            .withColumn("share_change", F.col("negative_share") - F.col("prev_negative_share"))
+            .where(F.col("share_change") >= F.lit(min_jump))
+            .select("window_start", "window_end", "hashtag", "n_messages", "n_negative",
+                    "negative_share", "prev_negative_share", "share_change"))

@@ -1,5 +1,6 @@
 """Views over the scored messages: per-window shares, per-tag shares,
-negative-only trends, dashboard arrays and the dashboard's current view.
+negative-only trends, negative-share alerts, dashboard arrays and the
+dashboard's current view.
 
 They use the naive Bayes model, whose scores are fully determined by the
 corpus. Scoring a table in batch gives the same rows the live scoring job
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from murmurate.functions.text import hashtags_of
 from murmurate.operators import dashboard, trends
+from murmurate.operators.sentiment import negative_share_jumps
 from murmurate.plans import corpus_models as cm
 from murmurate.plans.topic_trends import (
     SLIDE_SECONDS, TOP_K, WINDOW_SECONDS, message_texts, trending_hashtags)
@@ -21,6 +23,11 @@ from murmurate.streaming.jobs import scored_messages
 
 # Scoring batches are 10-second tumbling windows.
 SCORING_SECONDS = 10
+# Alerts compare tumbling windows as long as a trend window; a tag needs at
+# least 5 messages in both windows, and its flagged share must rise by 0.25.
+ALERT_WINDOW_SECONDS = WINDOW_SECONDS
+ALERT_MIN_MESSAGES = 5
+ALERT_MIN_JUMP = 0.25
 
 
 def nb_message_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,6 +58,25 @@ def sentiment_by_hashtag(spark: SparkSession, data_dir: str) -> DataFrame:
             .withColumn("negative_share", F.col("n_negative") / F.col("n_messages")))
 
 
+def sentiment_trend_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tags whose share of strongly negative messages jumps from one
+    10-minute window to the next.
+
+    Each 10-second scoring batch lies inside one alert window (600 is a
+    multiple of 10), so a message's window follows from its batch end.
+    """
+    scores = nb_message_scores(spark, data_dir)
+    step = ALERT_WINDOW_SECONDS * 1_000_000
+    batch_start = F.unix_micros("window_end") - F.lit(SCORING_SECONDS * 1_000_000)
+    start_us = batch_start - F.pmod(batch_start, F.lit(step))
+    tagged = scores.select(
+        F.timestamp_micros(start_us).alias("window_start"),
+        F.timestamp_micros(start_us + F.lit(step)).alias("window_end"),
+        F.explode(F.array_distinct(hashtags_of(F.col("text")))).alias("hashtag"),
+        "is_negative")
+    return negative_share_jumps(tagged, ALERT_MIN_MESSAGES, ALERT_MIN_JUMP)
+
+
 def trending_negative_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     negative = nb_message_scores(spark, data_dir).where("is_negative").select("msg_id")
     texts = message_texts(spark, data_dir).join(negative, "msg_id", "left_semi")
