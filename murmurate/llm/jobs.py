@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from murmurate.llm import (
-    decontamination, language_id, quality_rules, simhash, substring_dedup, toxicity, url_filter)
+    decontamination, language_id, line_dedup, quality_rules, simhash, substring_dedup,
+    toxicity, url_filter)
 from murmurate.llm.byte_bpe import ByteBpe
 from murmurate.llm.token_counts import token_counter
 from murmurate.sources.tables import table_path
@@ -116,3 +117,8 @@ def documents_without_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     of the rest."""
     found = substring_dedup.copied_passages(_table(spark, data_dir, "documents"))
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of each document that nearly repeat a line of an earlier one."""
+    return line_dedup.repeated_lines(_table(spark, data_dir, "documents"))

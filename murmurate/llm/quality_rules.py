@@ -17,12 +17,12 @@ A null text has no words and fails. Null languages and sources are groups too.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from murmurate.llm.columns import let
 from murmurate.session import work_root
 
 REPEAT_WINDOW = 5
@@ -50,11 +50,6 @@ STATISTICS = {
 DIMENSIONS = range(len(STATISTICS))
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` computed once, also where ``use`` loops."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _repeated_words(words: Column) -> Column:
     """Words inside windows that occur twice or more in the array."""
     n = REPEAT_WINDOW
@@ -66,7 +61,7 @@ def _repeated_words(words: Column) -> Column:
 
     def covered(hashes: Column) -> Column:
         placed = F.sort_array(F.transform(hashes, lambda h, i: F.struct(h.alias("hash"), i.alias("at"))))
-        repeated = _let(placed, lambda all_: F.filter(all_, lambda one, i: (
+        repeated = let(placed, lambda all_: F.filter(all_, lambda one, i: (
             (F.get(all_, i - 1)["hash"] == one["hash"]) | (F.get(all_, i + 1)["hash"] == one["hash"]))))
         return F.aggregate(
             F.array_sort(F.transform(repeated, lambda one: one["at"])),
@@ -75,7 +70,7 @@ def _repeated_words(words: Column) -> Column:
                 so_far["n"] + at + n - F.greatest(so_far["end"], at)).alias("n")),
             lambda total: total["n"])
 
-    return _let(words, lambda w: _let(windows(w), lambda hashes: F.when(
+    return let(words, lambda w: let(windows(w), lambda hashes: F.when(
         F.size(F.array_distinct(hashes)) == F.size(hashes), 0).otherwise(covered(hashes))))
 
 
@@ -84,11 +79,11 @@ def text_counts(text: Column) -> Column:
     def counts(text: Column) -> Column:
         lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
         words = F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "")
-        return _let(words, lambda w: F.struct(
+        return let(words, lambda w: F.struct(
             F.size(w).cast("long").alias("n_words"),
             F.length(F.array_join(w, "")).cast("long").alias("word_chars"),
             F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
-            _let(lines, lambda all_: F.size(all_) - F.size(F.array_distinct(all_))).cast("long").alias("n_dup_lines"),
+            let(lines, lambda all_: F.size(all_) - F.size(F.array_distinct(all_))).cast("long").alias("n_dup_lines"),
             _repeated_words(w).cast("long").alias("n_repeat_words")))
 
     return counts(F.coalesce(text, F.lit("")))
