@@ -22,6 +22,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from murmurate.llm.batches import small_batches
+
 BLOCK_PHRASES = 50_000
 
 # Lower-case letters, digits and all bytes of non-ASCII characters make words.
@@ -130,6 +132,7 @@ def find_phrases(docs: DataFrame, wanted: DataFrame, slop: int = 0,
     an array of items, first word and the word after the last.
     """
     docs = docs.select("doc_id", "text")
+    small_batches(docs.sparkSession)
     blocks = max(1, math.ceil(wanted.count() / block_phrases))
     found = None
     for block in range(blocks):

@@ -22,6 +22,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from murmurate.llm.batches import small_batches
+
 UNDETERMINED = "und"
 SAMPLE_DOCS = 128  # texts per language that a dictionary is made of
 DICTIONARY_BYTES = 128 * 1024
@@ -92,6 +94,7 @@ def _classifier(shared: Broadcast) -> CompressionClassifier:
 def language_identifier(spark, dictionaries: dict[str, bytes]):
     """A column function: text to ``struct<lang, score, reliable>``."""
     shared = spark.sparkContext.broadcast(dictionaries)
+    small_batches(spark)
 
     @F.arrow_udf("lang string, score double, reliable boolean")
     def identify(texts: pa.Array) -> pa.Array:

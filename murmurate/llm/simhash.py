@@ -22,6 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from murmurate.llm.batches import small_batches
 from murmurate.llm.components import connected_components
 from murmurate.session import work_root
 
@@ -94,6 +95,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int, max_distance: int) -> D
     linked; the component is the smallest ``doc_id`` that links lead to.
     """
     work_root(docs.sparkSession)
+    small_batches(docs.sparkSession)
     marked = docs.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("fingerprint")).checkpoint()
     values = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")).checkpoint()
     roots = connected_components(close_pairs(values, max_distance))

@@ -29,6 +29,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from murmurate.llm.batches import small_batches
 from murmurate.session import new_run_path, work_root
 
 WINDOW = 50
@@ -84,10 +85,13 @@ def _packed(text: Column) -> Column:
     @F.arrow_udf("key long, words binary")
     def pack(texts: pa.Array) -> pa.Array:
         compress = zstandard.ZstdCompressor(level=3).compress
-        joined = [b" ".join(_words(text)) for text in texts]
-        keys = np.array([xxhash.xxh3_64_intdigest(words) for words in joined], np.uint64)
+        keys, rows = [], []
+        for text in texts:
+            words = b" ".join(_words(text))
+            keys.append(xxhash.xxh3_64_intdigest(words))
+            rows.append(compress(words))
         return pa.StructArray.from_arrays(
-            [pa.array(keys.view(np.int64)), pa.array(map(compress, joined), pa.binary())], names=["key", "words"])
+            [pa.array(np.array(keys, np.uint64).view(np.int64)), pa.array(rows, pa.binary())], names=["key", "words"])
 
     return pack(text)
 
@@ -159,6 +163,7 @@ def copied_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     with the words of an earlier one is one factor.
     """
     spark = docs.sparkSession
+    small_batches(spark)
     work_root(spark)
     profiles = _profiles(docs, window).checkpoint()
     firsts = profiles.groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.any_value("anchors").alias("anchors"))

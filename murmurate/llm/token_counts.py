@@ -25,6 +25,8 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from murmurate.llm.batches import small_batches
+
 MARK = "▁"
 UNKNOWN_PENALTY = 10.0
 MEMO_WORDS = 1_000_000
@@ -118,6 +120,7 @@ def _counter(shared: Broadcast) -> UnigramCounter:
 def token_counter(spark: SparkSession, model_path: str):
     """A column function: text to its number of tokens (long)."""
     shared = spark.sparkContext.broadcast(read_pieces(model_path))
+    small_batches(spark)
 
     @F.arrow_udf("long")
     def count(texts: pa.Array) -> pa.Array:

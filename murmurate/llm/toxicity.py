@@ -25,6 +25,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from murmurate.llm.batches import small_batches
+
 # Bounds of the sample that a model is fitted on.
 MAX_POSITIVES = 3_000
 MAX_UNLABELLED = 6_000
@@ -161,6 +163,7 @@ def _weight_of(shared: Broadcast) -> np.ndarray:
 def toxicity_scorer(spark: SparkSession, model: ToxicityModel):
     """A column function: text to its toxicity from 0 to 1."""
     shared = spark.sparkContext.broadcast(model)
+    small_batches(spark)
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
