@@ -94,11 +94,11 @@ def _boundary(decided: DataFrame) -> float | None:
     if not all_yes or not all_no:
         return None
     best, at, lost, passed = 1.0, rows[0][0] - 1, 0, all_no  # everything is accepted
-    for place, yes, no in rows:
+    for (place, yes, no), following in zip(rows, [*rows[1:], (rows[-1][0] + 1,)]):
         lost, passed = lost + yes, passed - no
         if lost / all_yes + passed / all_no < best:
-            best, at = lost / all_yes + passed / all_no, place
-    return (at + 0.5) / BINS
+            best, at = lost / all_yes + passed / all_no, (place + following[0]) / 2
+    return at / BINS
 
 
 def judge_urls(pages: DataFrame, allow: list[str], block: list[str]) -> DataFrame:
