@@ -1,75 +1,76 @@
-"""Approximate tag statistics whose state is bounded per pane.
+"""Approximate tag statistics whose state does not grow with the number of tags.
 
-``frequent_summary`` reduces each group's exact counts to a Misra-Gries
-summary of at most k counters: keep the k largest counts and subtract the
-(k+1)-th largest from each (Misra and Gries, 1982). Summaries merge by adding
-counters (Agarwal et al., "Mergeable Summaries", PODS 2012), so pane
-summaries summed over any set of panes underestimate each tag's count by at
-most n / (k + 1), n being the mentions in those panes, and never overstate it.
+Counts come from Spark's mergeable frequent-item sketches: one for each group of
+mentions, combined over the groups. A sketch that tracks n items is exact while
+it meets at most about n tags; beyond that, a count is off by a few n-ths of all
+mentions at most.
 
-Distinct counts use Spark's HLL sketches (DataSketches): one sketch per
-pane, unioned over the panes of each window.
+Distinct counts use Spark's HLL sketches: one sketch per pane, unioned over the
+panes of each window.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from murmurate.operators import trends
 
+TRACKED_TAGS = 10_000
 
-def frequent_summary(counts: DataFrame, group: Sequence[str], k: int,
-                     value_col: str = "cnt") -> DataFrame:
-    """Misra-Gries summary of each group: at most k (tag, reduced count) rows.
 
-    The per-group rank is a WindowGroupLimit (top k + 1 per task before the
-    shuffle), so a group's rows never need to be held whole.
-    """
-    w = Window.partitionBy(*group).orderBy(F.desc(value_col), F.asc("hashtag"))
-    top = counts.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k + 1)
-    cut = (top.where(F.col("_r") == k + 1)
-           .select(*group, F.col(value_col).alias("_cut")))
-    reduced = (top.where(F.col("_r") <= k).join(cut, list(group), "left")
-               .select(*group, "hashtag",
-                       (F.col(value_col) - F.coalesce(F.col("_cut"), F.lit(0))).alias(value_col)))
-    return reduced.where(F.col(value_col) > 0)
-
-
-def heavy_hitters(mentions: DataFrame, share: float = 0.01, k: int = 2000,
-                  pane_seconds: int = 5, ts_col: str = "ts") -> DataFrame:
+def heavy_hitters(mentions: DataFrame, share: float = 0.01, tracked: int = TRACKED_TAGS) -> DataFrame:
     """hashtag, est_cnt for tags holding about ``share`` of all mentions.
 
-    Pane summaries are summed over all panes: est_cnt is within M / (k + 1)
-    below the exact count (M = all mentions). Reporting est_cnt >= share * M
-    - M / (k + 1) returns every tag with at least share * M mentions and none
-    with fewer than share * M - M / (k + 1).
+    One sketch per task, combined at the end. No more than 1 / ``share`` tags can
+    hold that share, so the estimate lists twice as many at most.
     """
-    panes = trends.pane_counts(mentions, pane_seconds, ts_col)
-    summary = frequent_summary(panes, ["pane_start"], k)
-    # M is one number: a global sum whose partial sums are combined per task.
-    m = panes.agg(F.sum("cnt")).first()[0] or 0
-    est = summary.groupBy("hashtag").agg(F.sum("cnt").cast("long").alias("est_cnt"))
-    return est.where(F.col("est_cnt") >= F.lit(m * share - m / (k + 1))).select("hashtag", "est_cnt")
+    found = mentions.agg(
+        F.count("*").alias("m"),
+        F.expr(f"approx_top_k(hashtag, {int(2 / share)}, {tracked})").alias("top"))
+    return (found.select("m", F.explode("top").alias("tag"))
+            .where(F.col("tag.count") >= F.col("m") * share)
+            .select(F.col("tag.item").alias("hashtag"), F.col("tag.count").alias("est_cnt")))
 
 
 def approx_trending(mentions: DataFrame, k_top: int = 10, size_seconds: int = 600,
-                    slide_seconds: int = 5, counters: int = 200, ts_col: str = "ts") -> DataFrame:
-    """window_end, rank, hashtag, est_cnt: top tags of every sliding window
-    from pane summaries of at most ``counters`` tags each.
+                    slide_seconds: int = 5, tracked: int = TRACKED_TAGS, ts_col: str = "ts") -> DataFrame:
+    """window_end, rank, hashtag, est_cnt: top tags of every sliding window.
 
-    est_cnt is within W / (counters + 1) below the exact count (W = the
-    window's mentions); only summaries, not all tags, are fanned out to the
-    windows that cover each pane.
+    One sketch per pane is copied to the windows that cover the pane and combined
+    there, so what moves depends on the panes, not on the tags.
     """
     pane = trends.pane_seconds_for(size_seconds, slide_seconds)
-    panes = trends.pane_counts(mentions, pane, ts_col)
-    summary = frequent_summary(panes, ["pane_start"], counters)
-    windows = trends.window_counts_from_panes(summary, size_seconds, slide_seconds, pane)
-    ranked = trends.rank_within(windows, ["window_end"], k_top)
-    return ranked.select("window_end", "rank", "hashtag", F.col("cnt").alias("est_cnt"))
+    sketches = _by_pane(mentions, pane, ts_col).agg(
+        F.expr(f"approx_top_k_accumulate(hashtag, {tracked})").alias("sketch"))
+    top = (_to_windows(sketches, size_seconds, slide_seconds, pane).groupBy("window_end")
+           .agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"))
+           .select("window_end", F.expr(f"approx_top_k_estimate(sketch, {k_top})").alias("top")))
+    ordered = F.array_sort(F.transform("top", lambda tag: F.struct(
+        (-tag["count"]).alias("minus"), tag["item"].alias("hashtag"))))
+    return (top.select("window_end", F.posexplode(ordered).alias("place", "tag"))
+            .select("window_end", (F.col("place") + 1).alias("rank"), "tag.hashtag",
+                    (-F.col("tag.minus")).alias("est_cnt")))
+
+
+def _by_pane(mentions: DataFrame, pane: int, ts_col: str) -> GroupedData:
+    us = F.unix_micros(F.col(ts_col))
+    start = us - F.pmod(us, F.lit(pane * trends.MICROS))
+    return mentions.select(F.timestamp_micros(start).alias("pane_start"), "hashtag").groupBy("pane_start")
+
+
+def _to_windows(sketches: DataFrame, size_seconds: int, slide_seconds: int, pane: int) -> DataFrame:
+    """The ``sketch`` of each pane with the ``window_end`` of every window over it."""
+    start = F.unix_micros("pane_start")
+    slide = slide_seconds * trends.MICROS
+
+    def floor_to_slide(x: Column) -> Column:
+        return x - F.pmod(x, F.lit(slide))
+
+    first = floor_to_slide(start + F.lit(pane * trends.MICROS + slide - 1))
+    last = floor_to_slide(start + F.lit(size_seconds * trends.MICROS))
+    ends = F.transform(F.sequence(first, last, F.lit(slide).cast("long")), F.timestamp_micros)
+    return sketches.select("sketch", F.explode(ends).alias("window_end"))
 
 
 def approx_distinct_per_window(mentions: DataFrame, size_seconds: int = 600,
@@ -82,21 +83,6 @@ def approx_distinct_per_window(mentions: DataFrame, size_seconds: int = 600,
     there. With lg_config_k = 14 the relative standard error is about 0.8%.
     """
     pane = trends.pane_seconds_for(size_seconds, slide_seconds)
-    step = pane * trends.MICROS
-    us = F.unix_micros(F.col(ts_col))
-    sketches = (mentions.select(F.timestamp_micros(us - F.pmod(us, F.lit(step))).alias("pane_start"),
-                                "hashtag")
-                .groupBy("pane_start")
-                .agg(F.hll_sketch_agg("hashtag", lg_config_k).alias("sketch")))
-    p = F.unix_micros("pane_start")
-    slide = slide_seconds * trends.MICROS
-
-    def floor_to_slide(x):
-        return x - F.pmod(x, F.lit(slide))
-
-    first = floor_to_slide(p + F.lit(step + slide - 1))
-    last = floor_to_slide(p + F.lit(size_seconds * trends.MICROS))
-    fanned = sketches.select("sketch", F.explode(F.sequence(first, last, F.lit(slide).cast("long")))
-                             .alias("end_us"))
-    return (fanned.groupBy(F.timestamp_micros("end_us").alias("window_end"))
+    sketches = _by_pane(mentions, pane, ts_col).agg(F.hll_sketch_agg("hashtag", lg_config_k).alias("sketch"))
+    return (_to_windows(sketches, size_seconds, slide_seconds, pane).groupBy("window_end")
             .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("n_distinct")))

@@ -8,19 +8,13 @@ from murmurate.operators import approx, trends
 from murmurate.plans import topic_trends
 
 
-def test_frequent_summary_bounds(spark):
-    # Made-up pane counts: one hot tag, a few warm ones and a long tail.
-    rows = [(1, "#hot", 500)] + [(1, f"#w{i}", 40 - i) for i in range(10)] + \
-           [(1, f"#t{i:03d}", 1 + i % 3) for i in range(300)] + [(2, "#hot", 3), (2, "#w0", 3)]
-    counts = spark.createDataFrame(rows, "pane_start int, hashtag string, cnt long")
-    k = 20
-    summary = {(r.pane_start, r.hashtag): r.cnt
-               for r in approx.frequent_summary(counts, ["pane_start"], k).collect()}
-    n = {1: sum(c for p, _, c in rows if p == 1), 2: 6}
-    for p, tag, exact in rows:
-        est = summary.get((p, tag), 0)
-        assert exact - n[p] / (k + 1) <= est <= exact
-    assert sum(1 for key in summary if key[0] == 1) <= k
+def test_equally_frequent_tags_fill_the_ranks(spark):
+    # Made-up mentions: 300 tags once each in one pane.
+    mentions = spark.range(300).select(F.timestamp_seconds(F.lit(1_000_000)).alias("ts"),
+                                       F.concat(F.lit("#t"), "id").alias("hashtag"))
+    rows = approx.approx_trending(mentions).collect()
+    assert len(rows) == 1200
+    assert {row.est_cnt for row in rows} == {1} and {row.rank for row in rows} == set(range(1, 11))
 
 
 def test_heavy_hitters_contract(spark, sf0001):
