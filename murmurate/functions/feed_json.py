@@ -59,13 +59,18 @@ def parsed_payload(payload: Column) -> Column:
     """A struct of the checks and extracted members of one raw payload.
 
     Fields: ``reason`` (null when accepted), ``text``, ``post_id``,
-    ``created_at_text``. The payload is parsed once: the parse, the single
-    array element and the object's members are each bound by ``let``.
+    ``created_at_text``. The payload is parsed once, as the first of two array
+    elements: whatever closes the array early, or adds to it, moves the mark
+    that must come second, a hash of the payload. The parse, the element and the object's members are
+    each bound by ``let``.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]")))
+    mark = F.xxhash64(payload).cast("string")
+    wrapped = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(","), mark, F.lit("]")))
 
     def with_elements(elements: Column) -> Column:
-        single = F.when(F.size(elements) == 1, F.element_at(elements, 1))
+        single = F.when(
+            (F.size(elements) == 2) & (F.try_variant_get(F.get(elements, 1), "$", "string") == mark),
+            F.get(elements, 0))
         return let(single, lambda value: let(
             F.try_variant_get(value, "$", "struct<text variant, id variant, created_at variant>"),
             lambda members: _checked(payload, value, members)))

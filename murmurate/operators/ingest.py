@@ -19,6 +19,8 @@ def checked_lines(feed_lines: DataFrame) -> DataFrame:
     Columns: the line's own columns (without the payload) plus ``reason``
     (null when accepted), ``text``, ``post_id`` and ``created_at``.
     """
+    # A repeated member name is valid JSON; the last one counts.
+    feed_lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     parsed = feed_lines.select(
         "line_id", "received_at", "author_id",
         parsed_payload(F.col("payload")).alias("p"))

@@ -26,6 +26,10 @@ LINES = [
     (10, '{"id": 16, "text": "caf\\u00e9 \\ud83d\\ude00"}', None),
     (11, '{"id": 17, "text": "ok"} trailing', feed_json.BAD_JSON),
     (12, '{"id": 18, "text": ""}', None),
+    (30, '{"id": 30, "text": "early end"}] junk', feed_json.BAD_JSON),
+    (31, '{"id": 31, "text": "two"}, {"id": 32}', feed_json.BAD_JSON),
+    (32, '{"id": 32, "text": "first", "text": "last"}', None),
+    (33, '{"id": 33, "text": "mark"},190722] [', feed_json.BAD_JSON),
     (13, '"just a string"', feed_json.NOT_OBJECT),
     (14, '  {"id": 19, "text": "padded"}\n', None),
     (15, '{"id": 1.5, "text": {"a": 1}}', feed_json.TEXT_NOT_STRING),
