@@ -46,8 +46,9 @@ def hashtags_of(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(HASHTAG_PIECE), 0)
 
 
-# Characters a keyword match may not touch: Unicode letters, digits, underscore.
-_WORD_CHAR = r"[\p{L}\p{N}_]"
+# Characters a keyword match may not touch: Unicode letters, digits, underscore,
+# and the combining dot that a dotted capital I leaves when lower-cased.
+_WORD_CHAR = r"[\p{L}\p{N}_\x{307}]"
 
 
 def keyword_regex(keywords: Iterable[str]) -> str:

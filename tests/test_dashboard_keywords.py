@@ -49,8 +49,9 @@ def test_keyword_rule_matches_python_regex(spark):
     for i, t in enumerate(texts):
         low = t.lower()
         for kid, _, kw in keywords:
-            if re.search(r"(?<![^\W])" + re.escape(kw) + r"(?![^\W])", low):
+            if re.search(r"(?<![\w\u0307])" + re.escape(kw) + r"(?![\w\u0307])", low):
                 expected.add((i, kid))
     assert got == expected
+    assert (texts.index("İharbor"), 1) not in got
     tracked = {r.line_id for r in ingest.track(posts, keywords).collect()}
     assert tracked == {i for i, _ in expected}
