@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import IDF, HashingTF, StringIndexer, VectorAssembler
+from pyspark.ml.feature import IDF, HashingTF, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +23,7 @@ from murmurate.operators.features import (
 # Score threshold of the strong-negative flag (after rounding to 5 places).
 NEGATIVE_THRESHOLD = 0.9
 ROUND_PLACES = 5
+CORPUS_CLASSES = (0, 4)  # negative and positive posts of the labeled corpus
 
 
 @dataclass(frozen=True)
@@ -42,11 +43,11 @@ def read_recipes(model_recipes: DataFrame) -> dict[str, Recipe]:
             for r in model_recipes.collect()}
 
 
-def label_indexer(input_col: str = "class") -> StringIndexer:
-    """Classes to labels in ascending order (0 -> 0.0, 4 -> 1.0), whatever
-    their frequencies; an unseen class is an error."""
-    return StringIndexer(inputCol=input_col, outputCol="label",
-                         stringOrderType="alphabetAsc", handleInvalid="error")
+def label_indexer(classes: tuple[int, int] = CORPUS_CLASSES) -> StringIndexerModel:
+    """Column ``class`` to ``label``: the first of ``classes`` gives 0.0, the
+    second 1.0, whichever of them the rows hold; any other class is an error."""
+    return StringIndexerModel.from_labels([str(c) for c in classes], inputCol="class",
+                                          outputCol="label", handleInvalid="error")
 
 
 def classifier_stage(recipe: Recipe):
@@ -87,23 +88,25 @@ def feature_stages(recipe: Recipe, text_col: str = "text", hashed_features: int
 
 
 def recipe_pipeline(recipe: Recipe, text_col: str = "text", blocklist: bool = False,
-                    hashed_features: int | None = None) -> Pipeline:
+                    hashed_features: int | None = None,
+                    classes: tuple[int, int] = CORPUS_CLASSES) -> Pipeline:
     stages = []
     if blocklist:
         stages.append(TokenBlocklist(inputCol=text_col, blocked=["http:"]))
     stages += feature_stages(recipe, text_col, hashed_features)
-    stages += [label_indexer(), classifier_stage(recipe)]
+    stages += [label_indexer(classes), classifier_stage(recipe)]
     return Pipeline(stages=stages)
 
 
 def fit(recipe: Recipe, train: DataFrame, **kwargs) -> PipelineModel:
     """Fit a recipe on the training rows (class, text).
 
-    The rows are persisted for the duration of the fit: the vocabulary, IDF
+    The rows are spread over all cores and persisted for the duration of the fit: the vocabulary, IDF
     and label passes and the solver iterations all read them. If an executor
     is lost the blocks are recomputed from the source scan.
     """
-    rows = train.select("class", "text").persist()
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    rows = train.select("class", "text").repartition(cores).persist()
     try:
         return recipe_pipeline(recipe, **kwargs).fit(rows)
     finally:

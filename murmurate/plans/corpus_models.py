@@ -59,8 +59,7 @@ def train_validation_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_index(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = corpus_scan(spark, data_dir)
     counts = rows.groupBy("class").agg(F.count(F.lit(1)).alias("n"))
-    indexer = sm.label_indexer("class").fit(counts)
-    return indexer.transform(counts).select("class", "label", "n")
+    return sm.label_indexer().transform(counts).select("class", "label", "n")
 
 
 # DuckDB statements over the train_rows table, used by the tests as an
@@ -186,25 +185,12 @@ def _row_term_counts(rows: DataFrame, recipe: sm.Recipe) -> list[tuple[int, Data
             for n, grams in _recipe_terms(rows, recipe)]
 
 
-# Largest vocabulary (terms of one order) that is broadcast to the tasks
-# joining it with per-row term counts; a vocabulary holds at most the
-# recipe's vocab_size terms, so its size is known before the join.
-BROADCAST_VOCAB_TERMS = 1 << 20
-
-
-def _vocab_side(vocab: DataFrame, recipe: sm.Recipe) -> DataFrame:
-    """The vocabulary as a join side: broadcast when the recipe bounds it
-    below BROADCAST_VOCAB_TERMS, so a frequent term never meets a single
-    task; otherwise the planner (with adaptive skew handling) decides."""
-    return F.broadcast(vocab) if recipe.vocab_size <= BROADCAST_VOCAB_TERMS else vocab
-
-
 def term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = corpus(spark, data_dir)
     recipe = recipes(spark, data_dir)["naive_bayes"]
     vocab = _vocabulary_of(rows, recipe).select("term", "term_index")
     (_, counts), = _row_term_counts(rows, recipe)
-    return counts.join(_vocab_side(vocab, recipe), "term").select("row_no", "term_index", "term", "tf")
+    return counts.join(vocab, "term").select("row_no", "term_index", "term", "tf")
 
 
 def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -212,7 +198,7 @@ def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     recipe = recipes(spark, data_dir)["naive_bayes"]
     idf = _idf_of(rows, recipe).select("term", "term_index", "idf")
     (_, counts), = _row_term_counts(rows, recipe)
-    return counts.join(_vocab_side(idf, recipe), "term").select(
+    return counts.join(idf, "term").select(
         "row_no", "term_index", (F.col("tf") * F.col("idf")).alias("weight"))
 
 
@@ -228,7 +214,7 @@ def assembled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = []
     for n, counts in _row_term_counts(rows, recipe):
         w = idf.where(F.col("n") == n).select("term", "term_index", "idf")
-        parts.append(counts.join(_vocab_side(w, recipe), "term").select(
+        parts.append(counts.join(w, "term").select(
             "row_no", (F.col("term_index") + F.lit(offsets[n])).cast("int").alias("feature_index"),
             (F.col("tf") * F.col("idf")).alias("weight")))
     out = parts[0]
@@ -271,7 +257,7 @@ def nb_model_params(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_index_of(rows: DataFrame) -> DataFrame:
     counts = rows.groupBy("class").agg(F.count(F.lit(1)).alias("n"))
-    return sm.label_indexer("class").fit(counts).transform(counts).select("class", "label", "n")
+    return sm.label_indexer().transform(counts).select("class", "label", "n")
 
 
 # ---------------------------------------------------------------- training jobs

@@ -30,9 +30,9 @@ def labeled_documents(spark: SparkSession, data_dir: str, label: str) -> DataFra
 
 def toxicity_nb_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = labeled_documents(spark, data_dir, "toxic")
-    return cm.train_job(spark, data_dir, "naive_bayes", model_name="naive_bayes_toxicity", rows=rows)
+    return cm.train_job(spark, data_dir, "naive_bayes", model_name="naive_bayes_toxicity", rows=rows, classes=(0, 1))
 
 
 def quality_lr_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = labeled_documents(spark, data_dir, "quality")
-    return cm.train_job(spark, data_dir, "lr", model_name="lr_quality", rows=rows)
+    return cm.train_job(spark, data_dir, "lr", model_name="lr_quality", rows=rows, classes=(0, 1))

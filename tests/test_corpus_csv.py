@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from murmurate.plans import corpus_models
 from murmurate.sources import corpus_csv
 from murmurate.sources.tables import TRAIN_ROWS
@@ -34,7 +36,7 @@ def test_roundtrip_equals_corpus_scan(spark, sf0001):
 
 def test_odd_tables_roundtrip(spark, odd_dir):
     if not os.path.isdir(odd_dir):
-        return
+        pytest.skip("there are no odd tables beside the test data")
     a = corpus_models.corpus_csv_roundtrip(spark, odd_dir)
     b = corpus_models.corpus_scan(spark, odd_dir).select("class", "text")
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0

@@ -5,8 +5,10 @@ from __future__ import annotations
 
 import math
 
+import pytest
 from pyspark.ml.feature import CountVectorizerModel
 
+from murmurate.operators import sentiment as sm
 from murmurate.plans import corpus_models as cm
 
 
@@ -93,3 +95,11 @@ def test_long_form_features_equal_fitted_stages(spark, sf0001):
     for row_no, vec in vectors.items():
         expected = {int(i): int(v) for i, v in zip(vec.indices, vec.values)}
         assert counts.get(row_no, {}) == expected
+
+
+def test_labels_do_not_depend_on_the_classes_present(spark):
+    index = sm.label_indexer()
+    positive = spark.createDataFrame([(4,)], "class int")
+    assert [row.label for row in index.transform(positive).collect()] == [1.0]
+    with pytest.raises(Exception, match="(?i)unseen label"):
+        index.transform(spark.createDataFrame([(0,), (2,)], "class int")).collect()
