@@ -2,9 +2,9 @@
 
 Each language has a Zstandard dictionary of raw text. A text is encoded with
 every dictionary, and the language whose dictionary makes it smallest wins.
-Only
-lower-case words count, not digits or signs. Long texts are encoded in blocks, each started afresh, so that a text cannot
-become its own dictionary; every block counts.
+Only lower-case words count, not digits or signs. Long texts are encoded in
+blocks, each started afresh, so that a text cannot become its own dictionary;
+every block counts.
 
 The score is how much smaller the winner is than the runner-up, as a share of
 the runner-up's size. Below ``MIN_MARGIN`` the answer is marked unreliable.
