@@ -69,7 +69,7 @@ class ToxicityModel:
     offset: float  # added to the weights; the boundary is at logit(BOUNDARY)
 
     def score(self, logits: np.ndarray) -> np.ndarray:
-        return 1.0 / (1.0 + np.exp(-np.clip(logits + self.offset, -700, 700)))
+        return np.exp(-np.logaddexp(0, -(logits + self.offset)))
 
 
 def _sample(docs: DataFrame, bound: int) -> list[np.ndarray]:
