@@ -8,9 +8,10 @@ group by Mahalanobis distance is rejected.
 
 The search for them starts at the medians and repeats concentration steps:
 take the closest share of the documents, estimate anew. Only means, products and
-quantile sketches per group are gathered, so a group may be of any size. The
-groups under ``MIN_GROUP`` documents are pooled by language; if a pool is too
-small as well, its documents pass.
+quantile sketches per group are gathered, so a group may be of any size. Sources
+under ``MIN_GROUP`` documents are pooled by language. If a pool is too small as
+well, its documents are judged by all documents of the language, and if those are
+too few, by all documents there are.
 
 A null text has no words and fails. Null languages and sources are groups too.
 """
@@ -32,6 +33,7 @@ MAX_REPEAT_PERCENT = 20
 SHARE = 0.75  # of a group that the estimate rests on
 STEPS = 5
 MIN_GROUP = 50
+PART_ROWS = 10_000  # of a group that are joined in one place, about
 # Spread that every statistic is granted, so that a group of equal texts rejects
 # nothing for a small difference.
 LEAST_SPREAD = 0.15
@@ -100,9 +102,15 @@ def _with_factor(groups: DataFrame) -> DataFrame:
                          *(f"l_{i}_{j}" for i in DIMENSIONS for j in range(i + 1)))
 
 
-def _with_distance(rows: DataFrame, groups: DataFrame, how: str = "inner") -> DataFrame:
+def _join_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """Add what is known of each row's group, which has a copy for each of its parts."""
+    return rows.join(groups.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), "group.last_part"))),
+                     ["group", "part"])
+
+
+def _with_distance(rows: DataFrame, groups: DataFrame) -> DataFrame:
     """Add the squared Mahalanobis distance from the group's location."""
-    found = rows.join(groups, "group", how)
+    found = _join_groups(rows, groups)
     for i in DIMENSIONS:
         off = F.col(f"x{i}") - F.col(f"m_{i}") - sum(
             (F.col(f"l_{i}_{k}") * F.col(f"y{k}") for k in range(i)), F.lit(0.0))
@@ -112,10 +120,11 @@ def _with_distance(rows: DataFrame, groups: DataFrame, how: str = "inner") -> Da
 
 
 def robust_groups(rows: DataFrame) -> DataFrame:
-    """Location and scatter factor of each ``group`` of vectors ``x0``, ``x1``, ..."""
+    """Location and scatter factor of each ``group`` of vectors ``x0``, ``x1``, ...;
+    ``part`` deals out the rows of large groups."""
     floor = LEAST_SPREAD ** 2
     middle = rows.groupBy("group").agg(*(F.percentile_approx(f"x{i}", 0.5).alias(f"m_{i}") for i in DIMENSIONS))
-    spread = (rows.join(middle, "group").groupBy("group", *middle.columns[1:])
+    spread = (_join_groups(rows, middle).groupBy("group", *middle.columns[1:])
               .agg(*(F.percentile_approx(F.abs(F.col(f"x{i}") - F.col(f"m_{i}")), 0.5).alias(f"d_{i}")
                      for i in DIMENSIONS)))
     groups = _with_factor(spread.select("*", *(
@@ -124,7 +133,7 @@ def robust_groups(rows: DataFrame) -> DataFrame:
     for _ in range(STEPS):
         measured = _with_distance(rows, groups)
         cut = measured.groupBy("group").agg(F.percentile_approx("distance", SHARE).alias("cut"))
-        close = measured.join(cut, "group").where("distance <= cut")
+        close = _join_groups(measured, cut).where("distance <= cut")
         moments = close.groupBy("group").agg(
             *(F.avg(f"x{i}").alias(f"m_{i}") for i in DIMENSIONS),
             *(F.covar_pop(f"x{i}", f"x{j}").alias(f"c_{i}_{j}") for i in DIMENSIONS for j in range(i + 1)))
@@ -134,28 +143,53 @@ def robust_groups(rows: DataFrame) -> DataFrame:
     return groups
 
 
+def _group(level: int, lang: Column | None = None, source: Column | None = None) -> Column:
+    """The key of a group; lower levels are narrower."""
+    none = F.lit(None).cast("string")
+    return F.struct(F.lit(level).alias("level"), (none if lang is None else lang).alias("lang"),
+                    (none if source is None else source).alias("source"))
+
+
+def _groups_of_sources(sizes: DataFrame) -> DataFrame:
+    """The groups that the documents of each language and source (``own``) are in,
+    and whether the ``group`` ``judges`` them: the narrowest that is large enough
+    does. Groups that judge nothing are left out.
+
+    ``sizes`` has ``lang``, ``source`` and their number ``n`` of documents.
+    """
+    lang, source = F.col("lang"), F.col("source")
+    own, pool, language, everything = _group(0, lang, source), _group(1, lang), _group(2, lang), _group(3)
+    levels = sizes.select("n", own.alias("own"), F.explode(F.when(
+        F.col("n") < MIN_GROUP, F.array(own, pool, language, everything)
+    ).otherwise(F.array(own, language, everything))).alias("group"))
+    large = (levels.groupBy("group").agg(F.sum("n").alias("n"))
+             .where((F.col("n") >= MIN_GROUP) | (F.col("group.level") == 3)))
+    levels = levels.drop("n").join(large, "group").checkpoint()
+    nearest = levels.groupBy("own").agg(F.min("group").alias("nearest"))
+    judging = nearest.select(F.col("nearest").alias("group")).distinct()
+    return levels.join(judging, "group").join(nearest, "own").select(
+        "own", (F.col("group") == F.col("nearest")).alias("judges"),
+        F.col("group").withField("last_part", F.floor(F.col("n") / PART_ROWS)).alias("group"))
+
+
 def judge_quality(docs: DataFrame) -> DataFrame:
     """The counts of each row of ``docs`` (``doc_id``, ``text``, ``lang``,
-    ``source``), ``base_failed``, ``distance`` (null if not judged) and ``kept``."""
+    ``source``), ``base_failed``, ``distance`` (null if that is true) and ``kept``."""
     work_root(docs.sparkSession)
     counted = (docs.select("doc_id", "lang", "source", text_counts(F.col("text")).alias("counts"))
                .select("doc_id", "lang", "source", "counts.*")
                .withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | (
                    100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")))
                .checkpoint())
-    own = F.struct(F.lit(False).alias("pooled"), "lang", "source")
-    pool = F.struct(F.lit(True).alias("pooled"), "lang", F.lit(None).cast("string").alias("source"))
     sizes = counted.where("NOT base_failed").groupBy("lang", "source").agg(F.count("*").alias("n"))
-    sizes = sizes.select("n", own.alias("own"), F.when(F.col("n") >= MIN_GROUP, own).otherwise(pool).alias("group"))
-    large = sizes.groupBy("group").agg(F.sum("n").alias("n")).where(F.col("n") >= MIN_GROUP)
-    sizes = sizes.select("own", "group").join(large.select("group"), "group").checkpoint()
-    rows = counted.withColumn("own", own).join(sizes, "own", "left")
-    vectors = rows.where("NOT base_failed AND group IS NOT NULL").select(
-        "group", *(vector().alias(name) for name, vector in STATISTICS.items()))
+    groups = _groups_of_sources(sizes).checkpoint()
     counts = [name for name in counted.columns if name not in ("lang", "source")]
-    judged = _with_distance(
-        rows.select(*counts, "group", *(F.when(~F.col("base_failed"), vector()).alias(name)
-                                        for name, vector in STATISTICS.items())),
-        robust_groups(vectors), "left")
-    passed = F.coalesce(F.col("distance") <= MAX_DISTANCE, F.lit(True))
-    return judged.select(*counts, "distance", (~F.col("base_failed") & passed).alias("kept"))
+    passed = counted.where("NOT base_failed").select(
+        *counts, _group(0, F.col("lang"), F.col("source")).alias("own"),
+        *(vector().alias(name) for name, vector in STATISTICS.items()))
+    rows = passed.join(groups, "own").withColumn(
+        "part", F.pmod(F.xxhash64("doc_id"), F.col("group.last_part") + 1))
+    judged = _with_distance(rows.where("judges"), robust_groups(rows.select("group", "part", *STATISTICS)))
+    failed = counted.where("base_failed").select(*counts, F.lit(None).cast("double").alias("distance"))
+    return judged.select(*counts, "distance").unionByName(failed).withColumn(
+        "kept", ~F.col("base_failed") & (F.col("distance") <= MAX_DISTANCE))

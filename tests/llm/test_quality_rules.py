@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 
+from murmurate.llm import quality_rules
 from murmurate.llm.quality_rules import judge_quality
 
 
@@ -48,5 +49,25 @@ def test_outliers_of_a_group_go_and_the_rest_stays(documents):
     assert sum(kept[i] for i in range(300)) >= 297
 
 
+def test_small_sources_are_judged_by_their_language_or_by_all(documents, monkeypatch):
+    monkeypatch.setattr(quality_rules, "PART_ROWS", 70)
+    draw = np.random.default_rng(4)
+    vocabulary = ["".join(draw.choice(list("abcdefghij"), draw.integers(3, 9))) for _ in range(3000)]
+    sources = [("en", "large")] * 200 + [("en", "small")] * 20 + [("de", "small")] * 5 + [(None, None)]
+    rows = [(i, " ".join(draw.choice(vocabulary, draw.integers(60, 200))), *of) for i, of in enumerate(sources)]
+    rows += [(1000 + i, " ".join("$" * 40 + word for word in draw.choice(vocabulary, 80)), *of)
+             for i, of in enumerate([("en", "small"), ("de", "small"), ("fr", None)])]
+    found = judge_quality(documents(rows)).collect()
+    assert sorted(row.doc_id for row in found) == [row[0] for row in rows]
+    assert all(row.distance is not None for row in found)
+    assert not any(row.kept for row in found if row.doc_id >= 1000)
+    assert sum(row.kept for row in found) >= len(sources) - 3
+
+
+def test_few_documents_are_judged_too(documents):
+    rows = judge_quality(documents([(i, f"these are ten different words of an invented text {i}") for i in range(3)])).collect()
+    assert [(row.distance < 1, row.kept) for row in rows] == [(True, True)] * 3
+
+
 def test_empty_table(documents):
     assert judge_quality(documents([])).count() == 0
