@@ -27,6 +27,7 @@ from murmurate.llm.batches import small_batches
 UNDETERMINED = "und"
 SAMPLE_DOCS = 128  # texts per language that a dictionary is made of
 DICTIONARY_BYTES = 128 * 1024
+PIECE_BYTES = 128  # of a text that are taken in a row, about
 BLOCK_BYTES = 2 * 1024
 MIN_MARGIN = 0.02
 LEVEL = 7
@@ -40,27 +41,46 @@ def normalize(text: str) -> bytes:
     return between_words(" ", text.lower()).encode()
 
 
+def spread_pieces(data: bytes, size: int) -> bytes:
+    """``data``, or if it is longer than ``size`` bytes, pieces of it that are spread
+    evenly from its start to its end and fit into them."""
+    if len(data) <= size:
+        return data
+    n = max(1, size // PIECE_BYTES)
+    length = max(0, size // n - 1)
+    starts = ((len(data) - length) * i // max(1, n - 1) for i in range(n))
+    return b" ".join(data[at:at + length].decode(errors="ignore").encode() for at in starts)
+
+
 def fit_dictionaries(docs: DataFrame, sample_docs: int = SAMPLE_DOCS,
                      dictionary_bytes: int = DICTIONARY_BYTES) -> dict[str, bytes]:
     """Raw dictionaries from rows with ``doc_id``, ``text`` and ``lang``.
 
     Up to ``sample_docs`` texts of each language are taken, in the order of a
-    hash of their ids, and each gives an equal part of the dictionary. Rows
-    without a text or language teach nothing; without any such row there are
-    no dictionaries.
+    hash of their ids, and each gives up to an equal part of the dictionary, from
+    all over the text, as many texts may open alike. Rows without a text or
+    language teach nothing; without any such row there are no dictionaries.
     """
     known = docs.where("lang IS NOT NULL AND text IS NOT NULL AND doc_id IS NOT NULL")
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     ids = [row.doc_id for row in known.select("lang", "doc_id")
            .withColumn("place", F.row_number().over(order))
            .where(F.col("place") <= sample_docs).select("doc_id").distinct().collect()]
-    part = dictionary_bytes // sample_docs
+    part = dictionary_bytes // sample_docs - 1  # and a line end
+    small_batches(docs.sparkSession)
+
+    @F.arrow_udf("binary")
+    def pieces(texts: pa.Array) -> pa.Array:
+        return pa.array([spread_pieces(normalize(text.as_py()), part) for text in texts], pa.binary())
+
     samples: dict[str, list[bytes]] = {}
     for row in (known.where(F.col("doc_id").isin(ids))
-                .select("lang", "doc_id", F.substring("text", 1, part).alias("text"))
+                .select("lang", "doc_id", pieces("text").alias("text"))
                 .distinct().orderBy("lang", "doc_id", "text").collect()):
-        samples.setdefault(row.lang, []).append(normalize(row.text))
-    return {lang: b"\n".join(texts)[:dictionary_bytes] for lang, texts in samples.items()}
+        samples.setdefault(row.lang, []).append(bytes(row.text))
+    # Ids that occur more than once bring more texts, each with a smaller part.
+    return {lang: b"\n".join(spread_pieces(text, min(part, dictionary_bytes // len(texts) - 1)) for text in texts)
+            for lang, texts in samples.items()}
 
 
 class CompressionClassifier:

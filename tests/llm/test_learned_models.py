@@ -19,6 +19,16 @@ def test_languages_of_held_out_documents(spark, data_root):
     assert all(0 <= row.score <= 1 for row in rows)
 
 
+def test_dictionaries_learn_from_all_of_each_text(documents):
+    words = [a + b for a in "бвгджзклмн" for b in ("арбуз", "огонь", "улица")]
+    rows = [(i, "всем привет " * 200 + f"{word} " * 300, "ru", None) for i, word in enumerate(words)]
+    learned = language_id.fit_dictionaries(documents(rows), len(rows), 1000 * len(rows))["ru"]
+    assert len(learned) <= 1000 * len(rows)
+    assert all(word in learned.decode() for word in ["привет", *words])
+    again = language_id.fit_dictionaries(documents([(1, *row[1:]) for row in rows]), 10, 10_000)["ru"]
+    assert len(again) <= 10_000 and all(word in again.decode() for word in words)
+
+
 def test_languages_of_odd_texts(spark, documents, odd_texts):
     identify = language_id.language_identifier(spark, {"en": b"the lorem word ipsum", "cs": "žluťoučký kůň".encode()})
     found = documents(list(enumerate(odd_texts))).select("text", identify("text").alias("found")).collect()
