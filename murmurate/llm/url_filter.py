@@ -10,8 +10,9 @@ best, both kinds counting alike.
 
 The counts stay distributed: the differences are worked out for each distinct
 character and context, and joined to the URLs. Without decided URLs of both
-kinds, what no rule decides is allowed. A null URL, or one without ``://``, has
-an empty host and path and is judged like any other text.
+kinds, what no rule decides is allowed. The models read all that follows the
+scheme, with query and fragment. A URL without ``://`` has an empty host and path
+and is read as it is; a null URL is an empty text.
 """
 
 from __future__ import annotations
@@ -38,6 +39,13 @@ def url_parts(url: Column) -> tuple[Column, Column]:
     return host, F.regexp_extract(rest, r"^[^/?#]*([^?#]*)", 1)
 
 
+def model_text(url: Column) -> Column:
+    """What the models read: the URL from its host on (ASCII letters of it in lower
+    case), or all of it if it has no scheme."""
+    after_host = F.regexp_extract(url, r"(?s)^.*?://[^/?#]*(.*)$", 1)
+    return F.coalesce(F.when(F.contains(url, F.lit("://")), F.concat(url_parts(url)[0], after_host)).otherwise(url), F.lit(""))
+
+
 def fitting_rule(host: Column, path: Column, rules: list[str]) -> Column:
     """The longest of ``rules`` (``host/path``) that fits, or null: the host or a
     subdomain of it, and a path that starts like the rule's."""
@@ -106,9 +114,8 @@ def judge_urls(pages: DataFrame, allow: list[str], block: list[str]) -> DataFram
     where the models have nothing to tell) for each row of ``pages``."""
     work_root(pages.sparkSession)
     host, path = url_parts(F.col("url"))
-    parts = (pages.select("page_id", host.alias("host"), path.alias("path"))
-             .withColumn("rule", fitting_rule(F.col("host"), F.col("path"), [*allow, *block]))
-             .withColumn("text", F.concat("host", "path")))
+    parts = (pages.select("page_id", host.alias("host"), path.alias("path"), model_text(F.col("url")).alias("text"))
+             .withColumn("rule", fitting_rule(F.col("host"), F.col("path"), [*allow, *block])))
     texts = (parts.select("text", F.when(F.col("rule").isNotNull(), F.col("rule").isin(allow)).alias("accepted"))
              .distinct().withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(3))).checkpoint())
     grams = texts.select("text", "accepted", "fold", F.explode(_grams(F.col("text"))).alias("gram"))

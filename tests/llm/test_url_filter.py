@@ -48,6 +48,19 @@ def test_undecided_urls_follow_the_urls_they_resemble(spark):
     assert right >= 72
 
 
+def test_the_models_read_queries_fragments_and_urls_without_a_scheme(spark):
+    draw = random.Random(5)
+    make = lambda good: "-".join(draw.choice(["garden", "recipe", "history"] if good else ["casino", "xxbet", "pills"]) for _ in range(4))
+    urls = [f"http://{host}/go{mark}{make(good)}-{i}" for i in range(100) for mark in "?#"
+            for host, good in (("a.org/fr", True), ("a.net", False))]
+    new = [(start + make(good), good) for good in (True, False) for start in ("http://b.info/go?", "http://b.info/go#", "b.info/go?")
+           for _ in range(20)]
+    pages = spark.createDataFrame(list(enumerate([*urls, *(url for url, _ in new)])), "page_id long, url string")
+    verdicts = {row.page_id: row.verdict for row in judge_urls(pages, ALLOW, BLOCK).collect()}
+    right = sum((verdicts[len(urls) + i] == "allow") == good for i, (_, good) in enumerate(new))
+    assert right >= 108
+
+
 def test_nothing_to_learn_from(spark):
     pages = spark.createDataFrame([(1, "http://a.com/x"), (2, "http://b.net/")], "page_id long, url string")
     assert {row.page_id: row.verdict for row in judge_urls(pages, ALLOW, BLOCK).collect()} == {1: "allow", 2: "block"}
