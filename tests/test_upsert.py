@@ -59,3 +59,11 @@ def test_merge_of_merged_states_is_stable(spark):
     got = {r.post_id: r.deliveries for r in upsert.posts_table(twice).collect()}
     assert got == {p: sum(1 for i in range(1, 40) if i % 4 == p) for p in range(4)}
     assert upsert.posts_table(twice).where(F.col("first_line_id") > 4).count() == 0
+
+
+def test_no_row_holds_all_deliveries_of_a_post(spark):
+    lines = [(i, T0, 1, 5, "again", None) for i in range(2000)]
+    states = upsert.merge_states(upsert.post_states(_posts(spark, lines)).unionByName(
+        upsert.post_states(_posts(spark, lines[:900]))))
+    assert states.count() == 2000
+    assert [row.deliveries for row in upsert.posts_table(states).collect()] == [2000]
