@@ -9,7 +9,7 @@ appends (the same fitted stages run on each row), without stream machinery.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from murmurate.functions.text import hashtags_of
@@ -105,9 +105,7 @@ def dashboard_current_view(spark: SparkSession, data_dir: str) -> DataFrame:
         "window_end", F.col("rank").alias("position"), F.col("hashtag").alias("item"),
         F.col("cnt").cast("double").alias("value"))
     scores = nb_message_scores(spark, data_dir)
-    by_msg = Window.partitionBy("window_end").orderBy("msg_id")
     sentiment_rows = scores.select(
-        "window_end", F.row_number().over(by_msg).cast("int").alias("position"),
-        F.col("text").alias("item"), F.col("p_negative").alias("value"))
+        "window_end", F.col("msg_id").alias("id"), F.col("text").alias("item"), F.col("p_negative").alias("value"))
     return dashboard.current_view(polls, {"trends": (trend_rows, SLIDE_SECONDS),
                                           "sentiment": (sentiment_rows, SCORING_SECONDS)})

@@ -6,6 +6,8 @@ import datetime as dt
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from murmurate.operators import dashboard, ingest
 
 T0 = dt.datetime(2026, 3, 2, 0, 0, 0)
@@ -55,3 +57,27 @@ def test_keyword_rule_matches_python_regex(spark):
     assert (texts.index("İharbor"), 1) not in got
     tracked = {r.line_id for r in ingest.track(posts, keywords).collect()}
     assert tracked == {i for i, _ in expected}
+
+
+def test_a_large_window_is_numbered_in_parts(spark):
+    end = dt.datetime(2026, 3, 2, 1, 0, 10)
+    other = end + dt.timedelta(seconds=10)
+    ids = random.Random(6).sample(range(10**9), 3000)
+    rows = spark.createDataFrame([(end if i % 3 else other, id_, f"text {id_}", 0.5) for i, id_ in enumerate(ids)],
+                                 "window_end timestamp, id long, item string, value double")
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    try:
+        found = dashboard.numbered(rows).where(F.col("window_end") == end).collect()
+    finally:
+        spark.conf.unset(setting)
+    expected = sorted(id_ for i, id_ in enumerate(ids) if i % 3)
+    assert [row.id for row in sorted(found, key=lambda row: row.position)] == expected
+    assert sorted(row.position for row in found) == list(range(1, len(expected) + 1))
+    assert len({row.part for row in found}) > 1
+
+    polls = spark.createDataFrame([(1, "sentiment", end + dt.timedelta(seconds=3), 10)],
+                                  "poll_id long, feed string, polled_at timestamp, max_age_s int")
+    view = dashboard.current_view(polls, {"sentiment": (rows, 10)}).orderBy("position").collect()
+    assert [(row.window_end, row.position, row.item) for row in view] == [
+        (end, i, f"text {id_}") for i, id_ in enumerate(expected, 1)]
