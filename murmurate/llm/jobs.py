@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from murmurate.llm import (
-    decontamination, language_id, line_dedup, quality_rules, simhash, substring_dedup,
-    toxicity, url_filter)
+    decontamination, language_id, line_dedup, quality_rules, simhash, source_mixing,
+    substring_dedup, toxicity, url_filter)
 from murmurate.llm.byte_bpe import ByteBpe
 from murmurate.llm.token_counts import token_counter
 from murmurate.sources.tables import table_path
@@ -21,6 +21,7 @@ ALLOWED_URLS = ["example.net/en/", "org/fr/"]
 BLOCKED_URLS = ["net/", "example.com/de/"]
 SIMHASH_SHINGLE = 3
 SIMHASH_DISTANCE = 2
+MIX_WEIGHTS = [5, 2, 1]  # of the sources in the order of their names, repeating
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -122,3 +123,14 @@ def documents_without_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of each document that nearly repeat a line of an earlier one."""
     return line_dedup.repeated_lines(_table(spark, data_dir, "documents"))
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document go into a mix of the sources as large as
+    all documents."""
+    docs = _table(spark, data_dir, "documents")
+    place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
+    weights = docs.select("source").distinct().select(
+        "source", F.get(F.array(*map(F.lit, MIX_WEIGHTS)), place % len(MIX_WEIGHTS)).alias("weight"))
+    return source_mixing.mix_sources(docs, weights).select(
+        "doc_id", "size", "source_size", "target", "taken", "source")
