@@ -66,8 +66,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
     known = labels.where(~held_out() & F.col("toxic").isNotNull())
     prior = known.agg(F.avg(F.col("toxic").cast("double"))).first()[0] or 0.0
     toxic = known.where("toxic = 1").select("doc_id").distinct()
-    docs = docs.where(~held_out()).select("doc_id", "text")
-    return toxicity.fit(docs.join(toxic, "doc_id", "left_semi"), docs, prior)
+    return toxicity.fit(toxic, docs.where(~held_out()).select("doc_id", "text"), prior)
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,9 +72,12 @@ class ToxicityModel:
         return np.exp(-np.logaddexp(0, -(logits + self.offset)))
 
 
-def _sample(docs: DataFrame, bound: int) -> list[np.ndarray]:
-    """The n-gram sets of ``bound`` texts at most, in the order of a hash of their ids."""
-    ids = (docs.select("doc_id").where("doc_id IS NOT NULL").distinct()
+def _sample(docs: DataFrame, ids: DataFrame, bound: int) -> list[np.ndarray]:
+    """The n-gram sets of ``bound`` texts at most, in the order of a hash of their ids.
+
+    They are chosen by id alone, so that no other text leaves the task that reads it.
+    """
+    ids = (ids.select("doc_id").where("doc_id IS NOT NULL").distinct()
            .orderBy(F.xxhash64("doc_id"), "doc_id").limit(bound))
     gram_set = F.arrow_udf(_gram_sets, "binary")
     rows = (docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id")
@@ -109,12 +112,14 @@ def _boundary(positive: np.ndarray, unlabelled: np.ndarray, prior: float) -> flo
 
 def fit(positives: DataFrame, unlabelled: DataFrame, prior: float,
         max_positives: int = MAX_POSITIVES, max_unlabelled: int = MAX_UNLABELLED) -> ToxicityModel:
-    """Fit on bounded samples of two tables with ``doc_id`` and ``text``.
+    """Fit on bounded samples of ``unlabelled``, with ``doc_id`` and ``text``.
 
-    ``prior`` is the share of toxic texts among the unlabelled ones.
+    ``positives`` has the ``doc_id``s of the confirmed ones among them, and
+    ``prior`` is the share of toxic texts among all.
     """
-    sets_p = _sample(positives, max_positives)
-    sets_u = _sample(unlabelled, max_unlabelled) if sets_p else []
+    confirmed = unlabelled.select("doc_id").join(positives.select("doc_id"), "doc_id", "left_semi")
+    sets_p = _sample(unlabelled, confirmed, max_positives)
+    sets_u = _sample(unlabelled, unlabelled, max_unlabelled) if sets_p else []
     none = ToxicityModel(np.empty(0, np.int64), np.empty(0), -np.inf)
     if not sets_p or not sets_u or not prior:
         return none
