@@ -23,32 +23,16 @@ from pyspark.sql.streaming import StreamingQuery
 from murmurate.functions.text import hashtags_of
 from murmurate.operators import ingest, trends, upsert
 from murmurate.operators import sentiment as sm
+from murmurate.sources.batches import Snapshots, read_batches, write_batch
 
 TREND_REFRESH = "5 seconds"
 SCORING_REFRESH = "10 seconds"
 
 
-def _trigger(writer, available_now: bool, every: str):
+def trigger(writer, available_now: bool, every: str):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=every)
 
 
-def _batch_path(table: str, batch_id: int) -> str:
-    return posixpath.join(table, f"batch_id={batch_id}")
-
-
-def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
-    """Idempotent write of one micro-batch: its own partition, overwritten."""
-    df.write.mode("overwrite").parquet(_batch_path(table, batch_id))
-
-
-def read_batches(spark: SparkSession, table: str, schema: str | None = None) -> DataFrame:
-    """All micro-batch partitions of a table written by ``write_batch``."""
-    reader = spark.read.option("basePath", table)
-    if schema:
-        reader = reader.schema(schema + ", batch_id long")
-    return reader.parquet(table).drop("batch_id")
-
-
 # ------------------------------------------------------------------ trends
 
 TREND_SCHEMA = "window_end timestamp, rank int, hashtag string, cnt bigint"
@@ -102,7 +86,7 @@ def start_trending(messages: DataFrame, table: str, checkpoint: str, k: int = 10
               .option("checkpointLocation", checkpoint))
     if query_name:
         writer = writer.queryName(query_name)
-    return _trigger(writer, available_now, TREND_REFRESH).start()
+    return trigger(writer, available_now, TREND_REFRESH).start()
 
 
 # ------------------------------------------------------------------ running totals
@@ -114,24 +98,19 @@ def start_running_totals(messages: DataFrame, table: str, checkpoint: str,
                          available_now: bool = False) -> StreamingQuery:
     """All-time mention count per tag, kept in state (one row per tag).
 
-    Update mode emits only the tags whose totals changed in a batch; each
-    batch's changes are written to its own partition, and the current total
-    of a tag is its greatest emitted value (totals never decrease).
+    Each batch replaces the totals table as a whole, so it has one row per tag at
+    any time, and a batch replayed after a failure leaves it as it was.
     """
     mentions = trends.hashtag_mentions(ingest.decode_messages(messages), [])
     totals = mentions.groupBy("hashtag").agg(F.count(F.lit(1)).alias("cnt"))
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, table, batch_id)
-
-    writer = (totals.writeStream.outputMode("update").foreachBatch(publish)
+    table_now = Snapshots(messages.sparkSession, table, TOTALS_SCHEMA)
+    writer = (totals.writeStream.outputMode("complete").foreachBatch(table_now.write)
               .option("checkpointLocation", checkpoint))
-    return _trigger(writer, available_now, TREND_REFRESH).start()
+    return trigger(writer, available_now, TREND_REFRESH).start()
 
 
 def read_running_totals(spark: SparkSession, table: str) -> DataFrame:
-    changes = read_batches(spark, table, TOTALS_SCHEMA)
-    return changes.groupBy("hashtag").agg(F.max("cnt").alias("cnt"))
+    return Snapshots(spark, table, TOTALS_SCHEMA).read()
 
 
 # ------------------------------------------------------------------ feed ingest
@@ -157,7 +136,7 @@ def start_feed_ingest(feed_lines: DataFrame, posts_table: str, quarantine_table:
             checked.unpersist()
 
     writer = feed_lines.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now, TREND_REFRESH).start()
+    return trigger(writer, available_now, TREND_REFRESH).start()
 
 
 # ------------------------------------------------------------------ posts upsert
@@ -180,7 +159,7 @@ def start_posts_upsert(feed_lines: DataFrame, table: str, checkpoint: str, sourc
          .parquet(posixpath.join(table, f"batch={source}-{batch_id}")))
 
     writer = feed_lines.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now, TREND_REFRESH).start()
+    return trigger(writer, available_now, TREND_REFRESH).start()
 
 
 def read_post_states(spark: SparkSession, table: str) -> DataFrame:
@@ -217,7 +196,7 @@ def topic_sink(messages: DataFrame, sink: str, checkpoint: str, fmt: str = "parq
         writer = writer.option(k, v)
     if fmt != "kafka":
         writer = writer.option("path", sink)
-    return _trigger(writer, available_now, every).start()
+    return trigger(writer, available_now, every).start()
 
 
 def start_feed_publish(feed_lines: DataFrame, keywords: Sequence[tuple[int, str, str]],
@@ -279,7 +258,7 @@ def start_scoring(messages: DataFrame, model_path: str, table: str, checkpoint:
         scored = scored.withColumn("model", F.lit(model_label))
     writer = (scored.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).option("path", table))
-    return _trigger(writer, available_now, SCORING_REFRESH).start()
+    return trigger(writer, available_now, SCORING_REFRESH).start()
 
 
 def run_to_end(query: StreamingQuery) -> None:
