@@ -1,18 +1,18 @@
 """Corpus scan, deterministic split and the text-feature stages.
 
 The feature stages are Spark ML stages, plus two stages of our own:
-``RankedVocabulary`` (a vocabulary ranked by total count with ties broken by
-term, so it does not depend on partitioning) and ``TokenBlocklist`` (a row
+``RankedVocabularies`` (vocabularies ranked by total count with ties broken by
+term, so they do not depend on partitioning) and ``TokenBlocklist`` (a row
 filter that can sit inside a saved pipeline).
 """
 
 from __future__ import annotations
 
 from pyspark import keyword_only
-from pyspark.ml import Estimator, Transformer
+from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.feature import CountVectorizerModel, HashingTF, NGram, StopWordsRemover, Tokenizer
 from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.ml.param.shared import HasInputCol, HasOutputCol
+from pyspark.ml.param.shared import HasInputCol, HasInputCols, HasOutputCol, HasOutputCols
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -61,10 +61,14 @@ def ngrams(n: int, input_col: str, output_col: str) -> NGram:
     return NGram(n=n, inputCol=input_col, outputCol=output_col)
 
 
-def term_totals(df: DataFrame, terms_col: str) -> DataFrame:
-    """term, total (occurrences over all rows): partial counts per task first."""
-    return (df.select(F.explode(F.col(terms_col)).alias("term"))
-            .groupBy("term").agg(F.count(F.lit(1)).alias("total")))
+def term_totals(df: DataFrame, terms_cols: list[str]) -> DataFrame:
+    """list_no, term, total (occurrences over all rows) of some lists of terms,
+    counted in one pass with partial counts per task first."""
+    def numbered(i: int, name: str) -> Column:
+        return F.transform(name, lambda term: F.struct(F.lit(i).alias("list_no"), term.alias("term")))
+
+    return (df.select(F.inline(F.concat(*(numbered(i, name) for i, name in enumerate(terms_cols)))))
+            .groupBy("list_no", "term").agg(F.count(F.lit(1)).alias("total")))
 
 
 def term_stats(df: DataFrame, id_col: str, terms_col: str) -> DataFrame:
@@ -120,36 +124,39 @@ def hashed_counts(rows: DataFrame, terms_col: str, keep: list[str],
             .select(*keep, F.col("e.index").alias("bucket"), F.col("e.value").cast("long").alias("tf")))
 
 
-class RankedVocabulary(Estimator, HasInputCol, HasOutputCol,
-                       DefaultParamsReadable, DefaultParamsWritable):
-    """A CountVectorizer whose vocabulary is chosen deterministically.
+class RankedVocabularies(Estimator, HasInputCols, HasOutputCols,
+                         DefaultParamsReadable, DefaultParamsWritable):
+    """CountVectorizers whose vocabularies are chosen deterministically.
 
-    Terms are ranked by total count over the fitting rows, ties broken by
-    term; the top ``vocabSize`` terms form the vocabulary. The counting is a
-    distributed aggregation; only the kept terms (at most ``vocabSize``) reach
-    the driver, which is what a vocabulary model holds anyway.
+    The terms of each input column are ranked by total count over the fitting
+    rows, ties broken by term; the top ``vocabSize`` terms form its vocabulary.
+    All columns are counted in one distributed aggregation; only the kept terms
+    (at most ``vocabSize`` each) reach the driver, which is what a vocabulary
+    model holds anyway.
     """
 
     vocabSize = Param(Params._dummy(), "vocabSize", "maximum number of terms",
                       typeConverter=TypeConverters.toInt)
 
     @keyword_only
-    def __init__(self, *, inputCol: str | None = None, outputCol: str | None = None,
+    def __init__(self, *, inputCols: list[str] | None = None, outputCols: list[str] | None = None,
                  vocabSize: int = 1 << 18) -> None:
         super().__init__()
         self._setDefault(vocabSize=1 << 18)
         self._set(**self._input_kwargs)
 
-    def _fit(self, dataset: DataFrame) -> CountVectorizerModel:
-        totals = term_totals(dataset, self.getInputCol())
-        top = totals.orderBy(F.desc("total"), F.asc("term")).limit(self.getOrDefault(self.vocabSize))
-        vocab = [r.term for r in top.collect()]
-        if not vocab:
-            # A vocabulary needs one entry; this term can never be produced by
-            # the tokenizer (it is a single white-space character).
-            vocab = [" "]
-        return CountVectorizerModel.from_vocabulary(
-            vocab, inputCol=self.getInputCol(), outputCol=self.getOutputCol())
+    def _fit(self, dataset: DataFrame) -> PipelineModel:
+        totals = term_totals(dataset, self.getInputCols()).persist()
+        models = []
+        for i, (terms, counts) in enumerate(zip(self.getInputCols(), self.getOutputCols())):
+            top = (totals.where(F.col("list_no") == i).orderBy(F.desc("total"), F.asc("term"))
+                   .limit(self.getOrDefault(self.vocabSize)))
+            # A vocabulary needs one entry; a single white-space character is a
+            # term that the tokenizer never produces.
+            vocabulary = top.toPandas()["term"].tolist() or [" "]
+            models.append(CountVectorizerModel.from_vocabulary(vocabulary, inputCol=terms, outputCol=counts))
+        totals.unpersist()
+        return PipelineModel(models)
 
 
 class TokenBlocklist(Transformer, HasInputCol, DefaultParamsReadable, DefaultParamsWritable):

@@ -14,11 +14,12 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import IDF, HashingTF, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from murmurate.operators.features import (
-    RankedVocabulary, TokenBlocklist, ngrams, stop_word_remover, tokenizer)
+    RankedVocabularies, TokenBlocklist, ngrams, stop_word_remover, tokenizer)
+from murmurate.sources.batches import is_committed
 
 # Score threshold of the strong-negative flag (after rounding to 5 places).
 NEGATIVE_THRESHOLD = 0.9
@@ -63,7 +64,7 @@ def classifier_stage(recipe: Recipe):
 
 
 def feature_stages(recipe: Recipe, text_col: str = "text", hashed_features: int | None = None):
-    """Tokenize, optionally drop stop words, n-grams, vocabulary, IDF, assemble."""
+    """Tokenize, optionally drop stop words, n-grams, vocabularies, assemble, IDF."""
     stages = [tokenizer(text_col, "tokens")]
     terms = "tokens"
     if recipe.stop_words:
@@ -73,18 +74,17 @@ def feature_stages(recipe: Recipe, text_col: str = "text", hashed_features: int
         stages += [HashingTF(inputCol=terms, outputCol="tf_1", numFeatures=hashed_features),
                    IDF(inputCol="tf_1", outputCol="features", minDocFreq=recipe.min_doc_freq)]
         return stages
-    if recipe.max_n == 1:
-        stages += [RankedVocabulary(inputCol=terms, outputCol="tf_1", vocabSize=recipe.vocab_size),
-                   IDF(inputCol="tf_1", outputCol="features", minDocFreq=recipe.min_doc_freq)]
-        return stages
     orders = range(1, recipe.max_n + 1)
-    stages += [ngrams(n, terms, f"grams_{n}") for n in orders]
-    stages += [RankedVocabulary(inputCol=f"grams_{n}", outputCol=f"tf_{n}", vocabSize=recipe.vocab_size)
-               for n in orders]
-    stages += [IDF(inputCol=f"tf_{n}", outputCol=f"idf_{n}", minDocFreq=recipe.min_doc_freq)
-               for n in orders]
-    stages.append(VectorAssembler(inputCols=[f"idf_{n}" for n in orders], outputCol="features"))
-    return stages
+    columns = [terms]
+    if recipe.max_n > 1:
+        columns = [f"grams_{n}" for n in orders]
+        stages += [ngrams(n, terms, grams) for n, grams in zip(orders, columns)]
+    counts = [f"tf_{n}" for n in orders]
+    stages.append(RankedVocabularies(inputCols=columns, outputCols=counts, vocabSize=recipe.vocab_size))
+    if recipe.max_n > 1:
+        stages.append(VectorAssembler(inputCols=counts, outputCol="tf"))
+    return [*stages, IDF(inputCol="tf" if recipe.max_n > 1 else "tf_1", outputCol="features",
+                         minDocFreq=recipe.min_doc_freq)]
 
 
 def recipe_pipeline(recipe: Recipe, text_col: str = "text", blocklist: bool = False,
@@ -113,14 +113,59 @@ def fit(recipe: Recipe, train: DataFrame, **kwargs) -> PipelineModel:
         rows.unpersist()
 
 
-def save(model: PipelineModel, path: str) -> None:
+def save(model: PipelineModel, path: str, corpus: str | None = None) -> None:
+    """Save a model, and last the fingerprint of what it was trained on, so that one
+    that was only half saved never serves."""
     model.write().overwrite().save(path)
+    if corpus:
+        spark = SparkSession.active()
+        spark.createDataFrame([(corpus,)], "value string").coalesce(1).write.text(f"{path}/corpus")
 
 
 def load(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
+def vocabulary(model: PipelineModel) -> list[str]:
+    """The terms of a fitted recipe in the order of its features."""
+    parts = (stage for stage in model.stages if isinstance(stage, PipelineModel))
+    return [term for part in parts for counter in part.stages for term in counter.vocabulary]
+
+
+def corpus_fingerprint(rows: DataFrame, recipe: Recipe) -> str:
+    """What a model is trained on: the same for the same recipe and rows (``row_no``,
+    ``class``, ``text``) in any order, and different otherwise.
+
+    Sums of two independent 64-bit hashes per row, and the number of rows.
+    """
+    def total(seed: int) -> Column:
+        return F.sum(F.xxhash64(F.lit(seed), "row_no", "class", "text").cast("decimal(38,0)"))
+
+    n, first, second = rows.agg(F.count(F.lit(1)), total(1), total(2)).first()
+    return f"{n} rows {first} {second} {recipe}"
+
+
+def serving_model(path: str, rows: DataFrame, recipe: Recipe) -> tuple[PipelineModel, bool]:
+    """The model at ``path`` if it was trained on these rows, else a new one in its place.
+
+    ``rows`` is the labeled corpus with its ``split``. Returns the model and whether
+    it was trained now.
+    """
+    spark, note = rows.sparkSession, f"{path}/corpus"
+    wanted = corpus_fingerprint(rows, recipe)
+    if is_committed(spark, note) and spark.read.text(note).first()[0] == wanted:
+        return load(path), False
+    model = fit(recipe, rows.where("split = 'train'"))
+    save(model, path, wanted)
+    return model, True
+
+
+def score_summary(scored: DataFrame) -> DataFrame:
+    """One row: how many messages were scored and flagged, and their mean score."""
+    return scored.agg(F.count(F.lit(1)).alias("n_scored"), F.count_if("is_negative").alias("n_negative"),
+                      F.avg("p_negative").alias("mean_p_negative"))
+
+
 def score(model: PipelineModel, rows: DataFrame, keep: list[str]) -> DataFrame:
     """keep + label (if a class column is present) + p_negative + prediction."""
     scored = model.transform(rows)

@@ -269,6 +269,13 @@ def fit_recipe(spark: SparkSession, data_dir: str, name: str, rows: DataFrame |
     return model, rows
 
 
+def serving_model(spark: SparkSession, data_dir: str, name: str) -> PipelineModel:
+    """The saved model of a recipe; it is trained first if there is none for the
+    corpus as it is now."""
+    model, _ = sm.serving_model(model_path(spark, data_dir, name), corpus(spark, data_dir), recipes(spark, data_dir)[name])
+    return model
+
+
 def _scores(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return sm.score(model, rows, ["row_no", "split"])
 
@@ -278,7 +285,8 @@ def train_job(spark: SparkSession, data_dir: str, name: str, model_name: str | N
     """Fit a recipe on the training split, save it (overwriting), write the
     accuracy table and return it: split, n, accuracy."""
     model, rows = fit_recipe(spark, data_dir, name, rows, **kwargs)
-    sm.save(model, model_path(spark, data_dir, model_name or name))
+    trained_on = sm.corpus_fingerprint(rows, recipes(spark, data_dir)[name])
+    sm.save(model, model_path(spark, data_dir, model_name or name), trained_on)
     acc = sm.accuracy_by_split(_scores(model, rows))
     out = results_path(spark, data_dir, f"accuracy_{model_name or name}")
     acc.write.mode("overwrite").parquet(out)
@@ -298,8 +306,8 @@ def train_ngrams_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _recipe_scores(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    model, rows = fit_recipe(spark, data_dir, name)
-    return _scores(model, rows).select("row_no", "split", "p_negative", "prediction")
+    scored = _scores(serving_model(spark, data_dir, name), corpus(spark, data_dir))
+    return scored.select("row_no", "split", "p_negative", "prediction")
 
 
 def nb_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -358,14 +366,12 @@ def hashed_nb_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def lr_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """recipe, feature_index (-1 for the intercept), term, coefficient of both
     logistic recipes. The coefficients are the fitted model's own vector."""
-    from pyspark.ml.feature import CountVectorizerModel
-    rows = corpus(spark, data_dir)
     out = []
     for name, recipe in sorted(recipes(spark, data_dir).items()):
         if recipe.classifier != "logistic":
             continue
-        model, _ = fit_recipe(spark, data_dir, name, rows)
-        vocab = [t for s in model.stages if isinstance(s, CountVectorizerModel) for t in s.vocabulary]
+        model = serving_model(spark, data_dir, name)
+        vocab = sm.vocabulary(model)
         lr = model.stages[-1]
         coef = lr.coefficients.toArray().tolist()
         out += [(name, -1, None, float(lr.intercept))]

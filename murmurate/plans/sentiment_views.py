@@ -32,7 +32,7 @@ ALERT_MIN_JUMP = 0.25
 
 def nb_message_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """msg_id, window_end, text, p_negative, p_positive, is_negative."""
-    model, _ = cm.fit_recipe(spark, data_dir, "naive_bayes")
+    model = cm.serving_model(spark, data_dir, "naive_bayes")
     return scored_messages(read_table(spark, data_dir, "topic_messages"), model)
 
 

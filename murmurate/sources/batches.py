@@ -25,6 +25,12 @@ def _file_system(spark: SparkSession, path: str):
     return folder.getFileSystem(spark._jsc.hadoopConfiguration()), folder
 
 
+def is_committed(spark: SparkSession, path: str) -> bool:
+    """Whether a job has written all of a folder."""
+    files, mark = _file_system(spark, posixpath.join(path, "_SUCCESS"))
+    return files.exists(mark)
+
+
 def finished_batches(spark: SparkSession, table: str) -> list[int]:
     """The ids of all committed batches of a table, in order."""
     files, folder = _file_system(spark, table)
@@ -32,8 +38,7 @@ def finished_batches(spark: SparkSession, table: str) -> list[int]:
         return []
     names = (status.getPath().getName() for status in files.listStatus(folder))
     ids = sorted(int(name.partition("=")[2]) for name in names if name.startswith("batch_id="))
-    done = spark._jvm.org.apache.hadoop.fs.Path
-    return [i for i in ids if files.exists(done(posixpath.join(batch_path(table, i), "_SUCCESS")))]
+    return [i for i in ids if is_committed(spark, batch_path(table, i))]
 
 
 def read_batches(spark: SparkSession, table: str, schema: str, keep_id: bool = False) -> DataFrame:

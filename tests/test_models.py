@@ -6,7 +6,7 @@ from __future__ import annotations
 import math
 
 import pytest
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml import PipelineModel
 
 from murmurate.operators import sentiment as sm
 from murmurate.plans import corpus_models as cm
@@ -15,7 +15,7 @@ from murmurate.plans import corpus_models as cm
 def test_nb_parameters_equal_fitted_model(spark, sf0001):
     model, _ = cm.fit_recipe(spark, sf0001, "naive_bayes")
     nb = model.stages[-1]
-    vocab = [t for s in model.stages if isinstance(s, CountVectorizerModel) for t in s.vocabulary]
+    vocab = sm.vocabulary(model)
     pi = nb.pi.toArray()
     theta = nb.theta.toArray()
     rows = cm.nb_model_params(spark, sf0001).collect()
@@ -74,7 +74,7 @@ def test_long_form_features_equal_fitted_stages(spark, sf0001):
     from pyspark.sql import functions as F
 
     model, rows = cm.fit_recipe(spark, sf0001, "naive_bayes")
-    cv = next(s for s in model.stages if isinstance(s, CountVectorizerModel))
+    cv = next(s for s in model.stages if isinstance(s, PipelineModel)).stages[0]
     idf_model = next(s for s in model.stages if isinstance(s, IDFModel))
     vocab = (cm.vocabulary(spark, sf0001).where((F.col("recipe") == "naive_bayes") & (F.col("n") == 1))
              .orderBy("term_index").collect())
@@ -103,3 +103,28 @@ def test_labels_do_not_depend_on_the_classes_present(spark):
     assert [row.label for row in index.transform(positive).collect()] == [1.0]
     with pytest.raises(Exception, match="(?i)unseen label"):
         index.transform(spark.createDataFrame([(0,), (2,)], "class int")).collect()
+
+
+def test_saved_model_serves_until_the_corpus_changes(spark, sf0001, tmp_path, monkeypatch):
+    recipe, rows = cm.recipes(spark, sf0001)["naive_bayes"], cm.corpus(spark, sf0001)
+    path = str(tmp_path / "model")
+    fits = []
+    fit = sm.fit
+    monkeypatch.setattr(sm, "fit", lambda *args: fits.append(1) or fit(*args))
+    assert sm.serving_model(path, rows, recipe)[1]
+    assert not sm.serving_model(path, rows.orderBy("text"), recipe)[1]
+    assert len(fits) == 1
+    first = rows.agg({"row_no": "min"}).first()[0]
+    assert sm.serving_model(path, rows.where(rows.row_no != first), recipe)[1]
+    assert sm.serving_model(path, rows, recipe)[1]  # the model of the smaller corpus took the place
+    (tmp_path / "model" / "corpus" / "_SUCCESS").unlink()  # as if saving had been cut short
+    assert sm.serving_model(path, rows, recipe)[1]
+
+
+def test_views_train_once(spark, sf0001, monkeypatch):
+    from murmurate.plans import sentiment_views as sv
+
+    sv.negative_share_per_window(spark, sf0001).count()
+    monkeypatch.setattr(sm, "fit", None)
+    assert sv.negative_share_per_window(spark, sf0001).count() > 0
+    assert cm.nb_scores(spark, sf0001).count() > 0
