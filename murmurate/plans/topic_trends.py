@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import functions as F
 
-from murmurate.operators import approx, ingest, trends
+from murmurate.functions.text import hashtags_of
+from murmurate.operators import approx, ingest, tag_history, trends
 from murmurate.sources.tables import read_table
 
 # The trend job: 600 s windows every 5 s, top 10 tags per window.
@@ -61,6 +63,22 @@ def trend_entrants(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.entrants(trending_hashtags(spark, data_dir), SLIDE_SECONDS)
 
 
+def trend_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every unbroken stay of a hashtag in the top 10."""
+    return tag_history.stays(trending_hashtags(spark, data_dir), SLIDE_SECONDS)
+
+
+def rising_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 hashtags furthest above their count of the hour before, every 5 seconds."""
+    return tag_history.rising(pane_counts(spark, data_dir), TOP_K, WINDOW_SECONDS, SLIDE_SECONDS)
+
+
+def related_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each hashtag the 5 others most closely tied to it by common messages."""
+    tags = F.array_distinct(hashtags_of(F.col("text")))
+    return tag_history.related(message_texts(spark, data_dir).select(tags.alias("tags")))
+
+
 def scoring_batches(spark: SparkSession, data_dir: str, batch_seconds: int = 10) -> DataFrame:
     """Each scorable message (lower-cased, non-empty) with its batch end."""
     from murmurate.operators.sentiment import scoring_input
@@ -140,6 +158,41 @@ WHERE NOT EXISTS (SELECT 1 FROM ranked p WHERE p.hashtag = r.hashtag
                   AND p.window_end = r.window_end - INTERVAL 5 SECOND)
 """
 
+TREND_HISTORY_SQL = r"""
+WITH ranked AS (""" + TRENDING_HASHTAGS_SQL + r"""),
+runs AS (SELECT *, epoch_us(window_end) // 5000000 - row_number() OVER (
+           PARTITION BY hashtag ORDER BY window_end) AS run FROM ranked)
+SELECT hashtag, min(window_end) AS first_window_end, max(window_end) AS last_window_end,
+       min(rank) AS best_rank, max(cnt) AS peak_cnt,
+       (array_agg(window_end ORDER BY cnt DESC, window_end))[1] AS peak_at
+FROM runs GROUP BY hashtag, run
+"""
+
+RISING_HASHTAGS_SQL = "WITH" + _MESSAGES + """,
+panes AS (SELECT epoch_us(ts) // 5000000 AS pane, """ + _LOWER_W + r""" AS hashtag, count(*) AS n
+          FROM mentions GROUP BY 1, 2),
+parts AS (SELECT pane + i AS e, hashtag, n AS now, 0 AS past FROM panes, range(1, 121) r(i)
+          UNION ALL SELECT pane + i, hashtag, 0, n FROM panes, range(121, 841) r(i)),
+sums AS (SELECT e, hashtag, CAST(sum(now) AS BIGINT) AS cnt, sum(past) / 6 AS usual_cnt FROM parts GROUP BY 1, 2),
+rises AS (SELECT *, round((cnt - usual_cnt) / sqrt(usual_cnt + 1), 6) AS rise FROM sums
+          WHERE e >= (SELECT min(pane) FROM panes) + 840)
+SELECT make_timestamp(e * 5000000) AS window_end,
+       CAST(row_number() OVER (PARTITION BY e ORDER BY rise DESC, hashtag) AS INT) AS rank, hashtag, cnt, usual_cnt, rise
+FROM rises WHERE rise > 0 QUALIFY rank <= 10
+"""
+
+RELATED_HASHTAGS_SQL = "WITH" + _MESSAGES + """,
+tags AS (SELECT DISTINCT msg_id, """ + _LOWER_W + r""" AS tag FROM mentions),
+totals AS (SELECT tag, count(*) AS n FROM tags GROUP BY 1),
+pairs AS (SELECT a.tag AS a, b.tag AS b, count(*) AS n_both
+          FROM tags a JOIN tags b ON a.msg_id = b.msg_id AND a.tag != b.tag GROUP BY 1, 2),
+known AS (SELECT a, b, n_both, n_both / (x.n + y.n - n_both) AS similarity
+          FROM pairs JOIN totals x ON x.tag = a JOIN totals y ON y.tag = b)
+SELECT a AS hashtag, CAST(row_number() OVER (PARTITION BY a ORDER BY similarity DESC, b) AS INT) AS rank,
+       b AS related, n_both, similarity
+FROM known QUALIFY rank <= 5
+"""
+
 
 def heavy_hitter_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.heavy_hitters(topic_mentions(spark, data_dir), share=0.01)

@@ -20,6 +20,9 @@ CASES = [
     ("sliding_window_counts", tt.sliding_window_counts, tt.SLIDING_WINDOW_COUNTS_SQL),
     ("scoring_batches", tt.scoring_batches, tt.SCORING_BATCHES_SQL),
     ("trend_entrants", tt.trend_entrants, tt.TREND_ENTRANTS_SQL),
+    ("trend_history", tt.trend_history, tt.TREND_HISTORY_SQL),
+    ("rising_hashtags", tt.rising_hashtags, tt.RISING_HASHTAGS_SQL),
+    ("related_hashtags", tt.related_hashtags, tt.RELATED_HASHTAGS_SQL),
     ("corpus_scan", cm.corpus_scan, cm.CORPUS_SCAN_SQL),
     ("train_validation_split", cm.train_validation_split, cm.TRAIN_VALIDATION_SPLIT_SQL),
     ("label_index", cm.label_index, cm.LABEL_INDEX_SQL),
