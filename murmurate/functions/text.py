@@ -46,9 +46,10 @@ def hashtags_of(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(HASHTAG_PIECE), 0)
 
 
-# Characters a keyword match may not touch: Unicode letters, digits, underscore,
-# and the combining dot that a dotted capital I leaves when lower-cased.
-_WORD_CHAR = r"[\p{L}\p{N}_\x{307}]"
+# Characters a keyword match may not touch: Unicode letters, digits, underscore.
+_WORD_CHAR = r"[\p{L}\p{N}_]"
+# A dotted capital I in lower case is an i and a combining dot: still one letter.
+_DOTTED_I = r"(?<=i)\x{307}"
 
 
 def keyword_regex(keywords: Iterable[str]) -> str:
@@ -59,14 +60,4 @@ def keyword_regex(keywords: Iterable[str]) -> str:
     if not alternatives:
         return r"(?!)"
     body = "|".join(r"\Q" + k.replace(r"\E", r"\E\\E\Q") + r"\E" for k in alternatives)
-    return "(?<!" + _WORD_CHAR + ")(?:" + body + ")(?!" + _WORD_CHAR + ")"
-
-
-def mentions_keyword(text: Column, lowered_keywords: Iterable[str]) -> Column:
-    """True when the lower-cased text holds any keyword as a whole word."""
-    return F.regexp_like(F.lower(text), F.lit(keyword_regex(lowered_keywords)))
-
-
-def round_half_up(x: Column, places: int = 5) -> Column:
-    """Round half away from zero to a number of decimal places."""
-    return F.round(x, places)
+    return rf"(?<!{_WORD_CHAR})(?<!i\x{{307}})(?:{body})(?!{_WORD_CHAR}|{_DOTTED_I})"

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from murmurate.functions.feed_json import parsed_payload, post_time
+from murmurate.functions.feed_json import let, parsed_payload, post_time
 from murmurate.functions.text import decode_utf8, encode_utf8, keyword_regex
 
 POST_COLUMNS = ["line_id", "received_at", "author_id", "post_id", "text"]
@@ -62,6 +63,18 @@ def accepted_posts_with_time(feed_lines: DataFrame) -> DataFrame:
                          POST_COLUMNS + ["created_at"])
 
 
+def write_feed(feed_lines: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
+    """Write posts and rejected lines from one parse of the feed; returns both tables.
+
+    Every line goes to one of two parts of ``table``: ``is_post=true`` or ``false``.
+    """
+    checked = checked_lines(feed_lines).withColumn("is_post", F.col("reason").isNull())
+    checked.write.partitionBy("is_post").parquet(table)
+    lines = feed_lines.sparkSession.read.schema(checked.schema).parquet(table)
+    return (lines.where("is_post").select(*POST_COLUMNS),
+            lines.where("NOT is_post").select("line_id", "received_at", "reason"))
+
+
 def parse_feed(feed_lines: DataFrame) -> DataFrame:
     """Posts from raw feed lines (redeliveries kept as their own rows)."""
     return accepted_posts(checked_lines(feed_lines))
@@ -84,30 +97,37 @@ def active_keywords(tracked_keywords: DataFrame) -> list[tuple[int, str, str]]:
     return [(r.keyword_id, r.keyword, r.lowered) for r in rows]
 
 
+def _mentions(lowered: Column, keywords: Iterable[str]) -> Column:
+    """Whether a lower-cased text holds any of the keywords as a whole word.
+
+    Few texts hold one at all, and a plain search tells that much faster than the pattern.
+    """
+    keywords = [keyword for keyword in keywords if keyword]
+    found = reduce(Column.__or__, (F.contains(lowered, F.lit(keyword)) for keyword in keywords), F.lit(False))
+    return found & F.regexp_like(lowered, F.lit(keyword_regex(keywords)))
+
+
 def track(posts: DataFrame, keywords: Sequence[tuple[int, str, str]],
           text_col: str = "text") -> DataFrame:
     """Keep posts whose text holds any active keyword as a whole word,
     ignoring case on both sides."""
-    pattern = keyword_regex(k[2] for k in keywords)
-    return posts.where(F.regexp_like(F.lower(F.col(text_col)), F.lit(pattern)))
+    return posts.where(let(F.lower(text_col), lambda text: _mentions(text, (k[2] for k in keywords))))
 
 
 def keyword_hits(posts: DataFrame, keywords: Sequence[tuple[int, str, str]],
                  keep: Sequence[str] = ("line_id",), text_col: str = "text") -> DataFrame:
     """One row per post and active keyword that it mentions.
 
-    Each keyword is tested by its own constant regex inside one projection,
+    Each keyword is tested by its own constant pattern inside one projection,
     so no join or pairing with the keyword table is needed.
     """
-    lowered = F.lower(F.col(text_col))
-    hits = F.filter(
-        F.array(*[F.when(F.regexp_like(lowered, F.lit(keyword_regex([low]))),
-                         F.struct(F.lit(kid).cast("bigint").alias("keyword_id"),
-                                  F.lit(kw).alias("keyword")))
-                  for kid, kw, low in keywords]),
-        lambda x: x.isNotNull()) if keywords else F.array().cast(
-            "array<struct<keyword_id:bigint,keyword:string>>")
-    return (posts.select(*keep, F.explode(hits).alias("k"))
+    def hits(text: Column) -> Column:
+        found = [F.when(_mentions(text, [low]), F.struct(F.lit(kid).cast("bigint").alias("keyword_id"),
+                                                         F.lit(kw).alias("keyword"))) for kid, kw, low in keywords]
+        none = F.array().cast("array<struct<keyword_id:bigint,keyword:string>>")
+        return F.array_compact(F.array(*found)) if found else none
+
+    return (posts.select(*keep, F.explode(let(F.lower(text_col), hits)).alias("k"))
             .select(*keep, "k.keyword_id", "k.keyword"))
 
 

@@ -40,21 +40,24 @@ def test_current_view_matches_brute_force(spark):
 
 
 def test_keyword_rule_matches_python_regex(spark):
-    keywords = [(1, "Harbor", "harbor"), (2, "Sky Bridge", "sky bridge"), (3, "c++", "c++")]
+    keywords = [(1, "Harbor", "harbor"), (2, "Sky Bridge", "sky bridge"), (3, "c++", "c++"), (4, "Kiwi", "kiwi")]
     # Made-up post texts at the edges of the whole-word rule.
     texts = ["HARBOR view", "harbors", "the_harbor", "harbor_", "#harbor!", "sky  bridge",
              "SKY BRIDGE.", "skybridge", "İharbor", "harbor9", "9 harbor", "über harbor",
-             "c++ rocks", "ac++", "", "émharbor", "harbor\tnight", "Harborİ"]
+             "c++ rocks", "ac++", "", "émharbor", "harbor\tnight", "Harborİ",
+             "harbor\u0307", "o\u0307harbor", "kiwi\u0301", "kiwi\u0307", "KIWİ", "kiwi!"]
     posts = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "line_id long, text string")
     got = {(r.line_id, r.keyword_id) for r in ingest.keyword_hits(posts, keywords).collect()}
     expected = set()
     for i, t in enumerate(texts):
         low = t.lower()
         for kid, _, kw in keywords:
-            if re.search(r"(?<![\w\u0307])" + re.escape(kw) + r"(?![\w\u0307])", low):
+            # A combining dot belongs to the i before it, and to no other letter.
+            if re.search(r"(?<!\w)(?<!i\u0307)" + re.escape(kw) + r"(?!\w|(?<=i)\u0307)", low):
                 expected.add((i, kid))
     assert got == expected
-    assert (texts.index("İharbor"), 1) not in got
+    assert (texts.index("İharbor"), 1) not in got and (texts.index("KIWİ"), 4) not in got
+    assert (texts.index("harbor\u0307"), 1) in got
     tracked = {r.line_id for r in ingest.track(posts, keywords).collect()}
     assert tracked == {i for i, _ in expected}
 

@@ -55,6 +55,12 @@ def test_accepted_and_rejected_partition_the_lines(spark):
             assert rejected[line_id] == reason, line_id
 
 
+def test_both_tables_are_written_from_one_parse(spark, tmp_path):
+    posts, rejected = ingest.write_feed(_feed(spark), str(tmp_path / "feed"))
+    assert sorted(posts.collect()) == sorted(ingest.parse_feed(_feed(spark)).collect())
+    assert sorted(rejected.collect()) == sorted(ingest.quarantine_feed(_feed(spark)).collect())
+
+
 def test_post_fields(spark):
     posts = {r.line_id: r for r in ingest.parse_feed(_feed(spark)).collect()}
     assert posts[1].text == "hello #World" and posts[1].post_id == 11
