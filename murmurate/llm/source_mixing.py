@@ -28,6 +28,7 @@ from murmurate.session import work_root
 
 MOST_COPIES = 3
 BUCKETS = 4096
+SALTS = 64  # parts that a source's rows are joined in
 SEED = 7
 ROUNDING = 1e-9
 
@@ -57,8 +58,12 @@ def source_targets(sources: DataFrame, most_copies: int = MOST_COPIES) -> DataFr
 
 
 def _join_sources(rows: DataFrame, sources: DataFrame) -> DataFrame:
-    sources = sources.withColumnRenamed("source", "of_source")
-    return rows.join(sources, F.col("source").eqNullSafe(F.col("of_source")), "left").drop("of_source")
+    """Add what is known of each row's source, which meets numbered rows in ``SALTS`` places."""
+    salt = F.pmod("row", F.lit(SALTS)) if "row" in rows.columns else F.lit(0)
+    sources = (sources.withColumnRenamed("source", "of_source")
+               .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))))
+    return rows.join(sources, F.col("source").eqNullSafe(F.col("of_source")) & (F.col("salt") == salt),
+                     "left").drop("of_source", "salt")
 
 
 def _ranked(sizes: DataFrame, sources: DataFrame) -> DataFrame:
