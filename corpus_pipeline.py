@@ -40,8 +40,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Remove lines that nearly repeat an earlier line; every document stays,
     if need be with an empty text."""
-    found = (line_dedup.repeated_lines(docs).where(F.size("removed") > 0)
-             .select("doc_id", "removed").dropDuplicates(["doc_id"]))
+    found = line_dedup.later_lines(docs).where("doc_id IS NOT NULL")
     text = F.when(F.col("removed").isNull(), F.col("row.text")).otherwise(
         line_dedup.without_lines(F.col("row.text"), F.col("removed")))
     row = F.col("row").withField("text", text)
