@@ -11,7 +11,7 @@ from murmurate.llm import (
     decontamination, language_id, line_dedup, quality_rules, simhash, source_mixing,
     substring_dedup, toxicity, url_filter)
 from murmurate.llm.byte_bpe import ByteBpe
-from murmurate.llm.token_counts import token_counter
+from murmurate.llm.token_counts import MergeCounter, token_counter
 from murmurate.sources.tables import table_path
 
 BPE_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -78,8 +78,8 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number of tokens of each document under the scored vocabulary."""
-    count = token_counter(spark, _tokenizer_file(PIECE_MODEL))
+    """Number of tokens that the piece model cuts each document into."""
+    count = token_counter(spark, _tokenizer_file(PIECE_MODEL), MergeCounter)
     return _table(spark, data_dir, "documents").select("doc_id", count("text").alias("n_tokens"))
 
 
