@@ -137,20 +137,19 @@ class MergeCounter(PieceCounter):
     def _fits(self, left: str, right: str) -> bool:
         """Whether merging leaves two pieces side by side; with no ``left``, whether it
         builds ``right``."""
-        fits = self.neighbours.get((left, right))
-        if fits is None:
-            fits = self.merged(left + right) == ([left, right] if left else [right])
-            if len(self.neighbours) >= MEMO_WORDS:
-                self.neighbours.clear()
-            self.neighbours[left, right] = fits
+        fits = self.merged(left + right) == ([left, right] if left else [right])
+        if len(self.neighbours) >= MEMO_WORDS:
+            self.neighbours.clear()
+        self.neighbours[left, right] = fits
         return fits
 
     def count_word(self, word: str) -> int:
-        last, count = [""], [0]
+        last, count, known = [""], [0], self.neighbours
         for end, lengths in self._endings(word):
             for length in lengths:
-                piece = word[end - length:end]
-                if self._fits(last[end - length], piece):
+                piece, before = word[end - length:end], last[end - length]
+                fits = known.get((before, piece))
+                if fits or fits is None and self._fits(before, piece):
                     tokens = count[end - length] + 1
                     break
             else:
