@@ -25,6 +25,12 @@ def _file_system(spark: SparkSession, path: str):
     return folder.getFileSystem(spark._jsc.hadoopConfiguration()), folder
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder if there is none, so that a stream can wait for files in it."""
+    files, folder = _file_system(spark, path)
+    files.mkdirs(folder)
+
+
 def is_committed(spark: SparkSession, path: str) -> bool:
     """Whether a job has written all of a folder."""
     files, mark = _file_system(spark, posixpath.join(path, "_SUCCESS"))

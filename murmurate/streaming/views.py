@@ -22,6 +22,7 @@ joined to the feed, whose rows have a time and nothing else.
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -131,18 +132,20 @@ def _last_received(lines: DataFrame) -> int:
 
 
 def start_live_views(feed_lines: DataFrame, views: Views, checkpoint: str, ticks: DataFrame | None = None,
-                     disorder_seconds: float = 0, available_now: bool = False) -> StreamingQuery:
+                     disorder_seconds: float = 0, available_now: bool = False,
+                     posts_of: Callable[[DataFrame], DataFrame] = timed_posts) -> StreamingQuery:
     """Publish the view of each ``slide`` seconds from what has been received before it.
 
     ``ticks`` (see ``clock``) keeps views coming on a silent feed. Lines must come in
     the order of ``received_at``, up to ``disorder_seconds``; one that is later than
-    that counts from the next view on.
+    that counts from the next view on. ``posts_of`` makes posts (``received_at``, ``ts``,
+    ``text``) of lines; other streams than the feed need their own.
     """
     publisher = _Publisher(feed_lines.sparkSession, views, disorder_seconds)
 
     def publish(lines: DataFrame, batch_id: int) -> None:
         seen = F.unix_micros(F.greatest("ts", "received_at"))
-        posts = timed_posts(lines.where("line_id IS NOT NULL"))
+        posts = posts_of(lines.where("line_id IS NOT NULL"))
         spans = (posts.select(F.explode(hashtags_of(F.col("text"))).alias("hashtag"),
                               (views.floor(seen) + views.slide * MICROS).alias("first_us"),
                               views.floor(F.unix_micros("ts") + views.size * MICROS).alias("last_us"))
