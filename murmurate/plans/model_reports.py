@@ -1,5 +1,5 @@
-"""Reports on the sentiment models: which strength of regularization serves best, why
-a message was flagged, and what each flag threshold would catch."""
+"""Reports on the sentiment models: which strength of regularization serves best, why a
+message was flagged, what each flag threshold would catch, and when to train anew."""
 
 from __future__ import annotations
 
@@ -11,13 +11,16 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from murmurate.operators import ingest
 from murmurate.operators import sentiment as sm
 from murmurate.plans import corpus_models as cm
-from murmurate.plans.sentiment_views import nb_message_scores
+from murmurate.plans.sentiment_views import SCORING_SECONDS, nb_message_scores
+from murmurate.sources.tables import read_table
 
 STRENGTHS = (0.01, 0.1, 1.0)
 REASONS = 3
 THRESHOLDS = 100  # steps of 0.01
+HOUR_MICROS = 3_600_000_000
 
 
 def tune_ngrams_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,3 +119,55 @@ def flag_threshold_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(name).alias("recipe"), (F.col("label") == 0).alias("is_first"), "p_negative")
         for name in sorted(cm.recipes(spark, data_dir))]
     return threshold_counts(reduce(DataFrame.unionByName, scored))
+
+
+def unknown_shares(rows: DataFrame, vocabulary: list[str], by: list[str]) -> DataFrame:
+    """For each ``by``: the share of all ``terms`` that are not in the vocabulary."""
+    known = rows.sparkSession.createDataFrame([(term, True) for term in vocabulary], "term string, known boolean")
+    counts = rows.select(*by, F.explode("terms").alias("term")).groupBy(*by, "term").agg(F.count(F.lit(1)).alias("n"))
+    unknown = F.sum(F.when(F.col("known").isNull(), F.col("n")).otherwise(0))
+    return counts.join(known, "term", "left").groupBy(*by).agg(F.try_divide(unknown, F.sum("n")).alias("unknown_share"))
+
+
+def score_shifts(live: DataFrame, base: DataFrame) -> DataFrame:
+    """``n_scored`` and ``score_shift`` of each ``hour_start``: how many messages it has, and
+    the largest difference between the shares of its and of the base's rows up to any
+    ``p_negative``.
+
+    Scores are rounded, so both sides become counts of at most 100,001 values first. The
+    difference is largest at a value of the hour or just below one.
+    """
+    top = 10 ** sm.ROUND_PLACES
+    value = F.round(F.round("p_negative", sm.ROUND_PLACES) * top).cast("long").alias("value")
+    up_to = lambda n, *by: F.sum(n).over(Window.partitionBy(*by).orderBy("value"))
+    of_all = lambda n, *by: F.sum(n).over(Window.partitionBy(*by))
+    counts = base.groupBy(value).agg(F.count(F.lit(1)).alias("n_base"))
+    every = live.sparkSession.range(top + 1).withColumnRenamed("id", "value").join(counts, "value", "left").fillna(0, "n_base")
+    one = F.lit(0)  # all values are one group, of fixed size
+    base_shares = every.select(
+        "value", F.try_divide(up_to("n_base", one), of_all("n_base", one)).alias("base_to"),
+        F.try_divide(up_to("n_base", one) - F.col("n_base"), of_all("n_base", one)).alias("base_below"))
+    hours = live.groupBy("hour_start", value).agg(F.count(F.lit(1)).alias("n"))
+    shares = hours.select("hour_start", "value", "n", (up_to("n", "hour_start") / of_all("n", "hour_start")).alias("to"),
+                          ((up_to("n", "hour_start") - F.col("n")) / of_all("n", "hour_start")).alias("below"))
+    apart = F.greatest(F.abs(F.col("to") - F.col("base_to")), F.abs(F.col("below") - F.col("base_below")))
+    return shares.join(base_shares, "value").groupBy("hour_start").agg(
+        F.sum("n").alias("n_scored"), F.max(apart).alias("score_shift"))
+
+
+def scoring_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each hour's messages are from the corpus that the model was trained on."""
+    model = cm.serving_model(spark, data_dir, "naive_bayes")
+
+    def scored(rows: DataFrame, keep: list[str]) -> DataFrame:
+        return sm.score(model, rows, [*keep, "terms"])
+
+    base = scored(cm.corpus(spark, data_dir).where("split = 'validation' AND length(text) > 0"), [])
+    messages = sm.scoring_input(ingest.decode_messages(read_table(spark, data_dir, "topic_messages")), SCORING_SECONDS)
+    sent = F.unix_micros("window_end") - SCORING_SECONDS * 1_000_000  # the start of the batch, which is within one hour
+    live = (scored(messages, ["window_end"]).where("window_end IS NOT NULL")
+            .withColumn("hour_start", F.timestamp_micros(sent - F.pmod(sent, F.lit(HOUR_MICROS)))))
+    vocabulary = sm.vocabulary(model)
+    (base_share,) = unknown_shares(base, vocabulary, []).first()
+    return score_shifts(live, base).join(unknown_shares(live, vocabulary, ["hour_start"]), "hour_start", "left").select(
+        "hour_start", "n_scored", "unknown_share", F.lit(base_share).cast("double").alias("base_unknown_share"), "score_shift")

@@ -74,3 +74,32 @@ def test_tuned_model_is_saved(spark, sf0001):
     scored = sm.score(model, cm.corpus(spark, sf0001), ["split"])
     accuracy = {row.split: row.accuracy for row in sm.accuracy_by_split(scored).collect()}
     assert accuracy["validation"] == pytest.approx(chosen.accuracy)
+
+
+def test_drift_equals_direct_counts(spark):
+    rng = random.Random(4)
+    draw = lambda: rng.choice([0.0, 1.0, 0.5, 0.123456, rng.random()])
+    base = [draw() for _ in range(50)]
+    live = [(hour, draw() ** (hour + 1)) for hour in range(3) for _ in range(40)] + [(9, 1.0)]
+    table = spark.createDataFrame(live, "hour_start int, p_negative double")
+    found = reports.score_shifts(table, spark.createDataFrame([(p,) for p in base], "p_negative double")).collect()
+    share = lambda values, v: sum(round(p, 5) <= v for p in values) / len(values)
+    for row in found:
+        mine = [p for hour, p in live if hour == row.hour_start]
+        every = {round(p, 5) for p in base + mine}
+        assert row.n_scored == len(mine)
+        assert row.score_shift == pytest.approx(max(abs(share(mine, v) - share(base, v)) for v in every))
+    assert len(found) == 4
+    (alone,) = reports.score_shifts(table.where("hour_start = 9"), spark.createDataFrame([], "p_negative double")).collect()
+    assert (alone.n_scored, alone.score_shift) == (1, None)
+    terms = spark.createDataFrame([(1, ["a", "b", "b", ""]), (1, ["a"]), (2, []), (3, ["c"])], "hour int, terms array<string>")
+    assert dict(reports.unknown_shares(terms, ["a", ""], ["hour"]).collect()) == {1: pytest.approx(0.4), 3: 1.0}
+
+
+def test_drift_report_of_the_saved_model(spark, sf0001):
+    rows = reports.scoring_drift_report(spark, sf0001).collect()
+    assert sum(row.n_scored for row in rows) == nb_message_scores(spark, sf0001).count() > 0
+    assert len({row.base_unknown_share for row in rows}) == 1
+    for row in rows:
+        assert row.hour_start.minute == row.hour_start.second == 0
+        assert all(0 <= share <= 1 for share in (row.unknown_share, row.base_unknown_share, row.score_shift))
