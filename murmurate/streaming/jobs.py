@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from murmurate.functions.text import hashtags_of
 from murmurate.operators import ingest, trends, upsert
 from murmurate.operators import sentiment as sm
-from murmurate.sources.batches import Snapshots, read_batches, write_batch
+from murmurate.sources.batches import Snapshots, finished_batches, make_folder, read_batches, write_batch
 
 TREND_REFRESH = "5 seconds"
 SCORING_REFRESH = "10 seconds"
@@ -141,45 +141,78 @@ def start_feed_ingest(feed_lines: DataFrame, posts_table: str, quarantine_table:
 
 # ------------------------------------------------------------------ posts upsert
 
+FOLD_EVERY = 20
+_FOLDED_SCHEMA = "source string, batch_id bigint"
+
+
+def _merged(spark: SparkSession, table: str) -> Snapshots:
+    return Snapshots(spark, posixpath.join(table, "merged"), upsert.STATE_SCHEMA)
+
+
+def _folded(spark: SparkSession, table: str) -> Snapshots:
+    return Snapshots(spark, posixpath.join(table, "folded"), _FOLDED_SCHEMA)
+
+
+def unmerged_posts(spark: SparkSession, table: str) -> DataFrame:
+    """Post states of the batches since the last merge, with ``source`` and ``batch_id``."""
+    path = posixpath.join(table, "changes")
+    changes = spark.read.schema(f"{upsert.STATE_SCHEMA}, {_FOLDED_SCHEMA}").parquet(path)
+    for source, batch_id in _folded(spark, table).read().collect():
+        changes = changes.where((F.col("source") != source) | (F.col("batch_id") > batch_id))
+    return changes
+
+
 def start_posts_upsert(feed_lines: DataFrame, table: str, checkpoint: str, source: str = "feed",
-                       available_now: bool = False) -> StreamingQuery:
+                       available_now: bool = False, fold_every: int = FOLD_EVERY) -> StreamingQuery:
     """Merge arriving feed lines into the posts table keyed by post id.
 
-    Each batch writes only its own post states, to the partition named by
-    the source and batch id (overwritten when that batch is replayed from
-    the checkpoint); the table is the merge of all partitions
-    (``read_posts``), so writing costs the batch, not the table. A second
-    source replaying lines already merged adds partitions that change
-    nothing. ``compact_posts`` folds the partitions into one.
+    Each batch writes its own post states, to a folder named by the source and the
+    batch id (overwritten when that batch is replayed from the checkpoint), so most
+    batches cost what they hold. After every ``fold_every`` batches the new states are
+    merged into the table (``fold_posts``). A second source replaying lines already
+    merged changes nothing. Of several jobs on one table, only one may run at a time.
     """
+    spark = feed_lines.sparkSession
+    changes = posixpath.join(table, "changes")
+    make_folder(spark, changes)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         posts = ingest.accepted_posts_with_time(batch)
-        (upsert.post_states(posts).write.mode("overwrite")
-         .parquet(posixpath.join(table, f"batch={source}-{batch_id}")))
+        write_batch(upsert.post_states(posts), posixpath.join(changes, f"source={source}"), batch_id)
+        if (batch_id + 1) % fold_every == 0:
+            fold_posts(spark, table)
 
     writer = feed_lines.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
     return trigger(writer, available_now, TREND_REFRESH).start()
 
 
+def fold_posts(spark: SparkSession, table: str) -> None:
+    """Merge the batches since the last time into the table, which is replaced whole.
+
+    Which batches it holds is noted after it is written. Readers look at the note first;
+    should they read a batch twice, merging makes up for it.
+    """
+    merged, folded = _merged(spark, table), _folded(spark, table)
+    changes = unmerged_posts(spark, table)
+    last = changes.groupBy("source").agg(F.max("batch_id").alias("batch_id")).collect()
+    if not last:
+        return
+    fold_id = max(finished_batches(spark, merged.table), default=-1) + 1
+    merged.write(upsert.merge_states(merged.read().unionByName(changes.drop("source", "batch_id"))), fold_id)
+    held = {**dict(folded.read().collect()), **dict(last)}
+    folded.write(spark.createDataFrame(sorted(held.items()), _FOLDED_SCHEMA), fold_id)
+
+
 def read_post_states(spark: SparkSession, table: str) -> DataFrame:
-    states = (spark.read.option("basePath", table).schema(upsert.STATE_SCHEMA + ", batch string")
-              .parquet(table).drop("batch"))
-    return upsert.merge_states(states)
+    changes = unmerged_posts(spark, table).drop("source", "batch_id")
+    return upsert.merge_states(_merged(spark, table).read().unionByName(changes))
 
 
 def read_posts(spark: SparkSession, table: str) -> DataFrame:
-    """The current posts table: all batch states merged."""
+    """The current posts table: what has been merged, and the batches since."""
     return upsert.posts_table(read_post_states(spark, table))
 
 
-def compact_posts(spark: SparkSession, table: str, into: str) -> None:
-    """Write the merged states of a posts table as the single partition of
-    another table folder, from which merging continues with later batches."""
-    read_post_states(spark, table).write.mode("overwrite").parquet(
-        posixpath.join(into, "batch=compacted-0"))
-
-
 # ------------------------------------------------------------------ publish to the topic
 
 def topic_sink(messages: DataFrame, sink: str, checkpoint: str, fmt: str = "parquet",

@@ -5,9 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
-from murmurate.operators import upsert
+from murmurate.operators import ingest, upsert
+from murmurate.sources.tables import read_table, stream_table
+from murmurate.streaming import jobs
 
 T0 = dt.datetime(2026, 3, 2, 1, 0, 0)
 
@@ -67,3 +70,36 @@ def test_no_row_holds_all_deliveries_of_a_post(spark):
         upsert.post_states(_posts(spark, lines[:900]))))
     assert states.count() == 2000
     assert [row.deliveries for row in upsert.posts_table(states).collect()] == [2000]
+
+
+@pytest.mark.parametrize("fold_every", [1, 2, 99])
+def test_table_is_merged_on_disk_across_stops_and_replays(spark, sf0001, tmp_path, fold_every):
+    lines, table = read_table(spark, sf0001, "feed_lines"), f"{tmp_path}/table"
+    expected = upsert.posts_table(upsert.post_states(ingest.accepted_posts_with_time(lines)))
+
+    def run(source="feed"):
+        feed = stream_table(spark, f"{tmp_path}/feed", "feed_lines")
+        jobs.run_to_end(jobs.start_posts_upsert(feed, table, f"{tmp_path}/checkpoint-{source}", source,
+                                                available_now=True, fold_every=fold_every))
+
+    def check():
+        found = jobs.read_posts(spark, table)
+        assert found.count() == expected.count() and found.exceptAll(expected).count() == 0
+
+    for part in range(3):
+        lines.where(F.col("line_id") % 3 == part).coalesce(1).write.mode("append").parquet(f"{tmp_path}/feed")
+        run()
+    check()
+    commits = tmp_path / "checkpoint-feed" / "commits"
+    for name in ("2", ".2.crc"):  # as if the driver had been lost before it noted the batch as done
+        (commits / name).unlink(missing_ok=True)
+    run()
+    run("again")
+    check()
+    assert jobs.unmerged_posts(spark, table).isEmpty() == (fold_every == 1)
+    jobs.fold_posts(spark, table)
+    check()
+    assert jobs.unmerged_posts(spark, table).isEmpty()
+    files = set(tmp_path.rglob("*"))
+    jobs.fold_posts(spark, table)
+    assert set(tmp_path.rglob("*")) == files
