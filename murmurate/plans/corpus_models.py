@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from murmurate.operators import features as fx
 from murmurate.operators import sentiment as sm
-from murmurate.session import new_run_path, work_path
+from murmurate.session import new_run_path, work_path, work_root
 from murmurate.sources import corpus_csv
 from murmurate.sources.tables import read_table
 
@@ -205,7 +205,8 @@ def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def assembled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = corpus(spark, data_dir)
     recipe = recipes(spark, data_dir)["ngrams"]
-    idf = _idf_of(rows, recipe).persist()
+    work_root(spark)
+    idf = _idf_of(rows, recipe).checkpoint()
     sizes = {r.n: r.size for r in idf.groupBy("n").agg(F.count(F.lit(1)).alias("size")).collect()}
     offsets, acc = {}, 0
     for n in range(1, recipe.max_n + 1):
