@@ -149,8 +149,10 @@ class RankedVocabularies(Estimator, HasInputCols, HasOutputCols,
         totals = term_totals(dataset, self.getInputCols()).persist()
         models = []
         for i, (terms, counts) in enumerate(zip(self.getInputCols(), self.getOutputCols())):
+            # One task merges the best terms of all others. Collected at once, each of
+            # them would send the driver as many terms as the vocabulary may have.
             top = (totals.where(F.col("list_no") == i).orderBy(F.desc("total"), F.asc("term"))
-                   .limit(self.getOrDefault(self.vocabSize)))
+                   .limit(self.getOrDefault(self.vocabSize)).coalesce(1))
             # A vocabulary needs one entry; a single white-space character is a
             # term that the tokenizer never produces.
             vocabulary = top.toPandas()["term"].tolist() or [" "]

@@ -70,3 +70,15 @@ def test_blocklist_drops_rows_with_exact_token(spark):
     kept = fx.TokenBlocklist(inputCol="text", blocked=["http:"]).transform(rows)
     assert sorted(r.row_no for r in kept.collect()) == [2, 4]
     assert kept.where(F.col("row_no") == 2).count() == 1
+
+
+def test_only_the_vocabulary_is_sent_to_the_driver(spark, monkeypatch):
+    rows = spark.createDataFrame([(["b", "a", "b"],), (["c", "a", "d"],), (["d", "e"],)], "terms array<string>").repartition(3)
+    collected = []
+    plain = type(rows).toPandas
+    monkeypatch.setattr(type(rows), "toPandas", lambda df: collected.append(df) or plain(df))
+    model = fx.RankedVocabularies(inputCols=["terms"], outputCols=["tf"], vocabSize=3).fit(rows)
+    assert model.stages[0].vocabulary == ["a", "b", "d"]
+    # As the last step, this operator collects the best terms of every task.
+    (last,) = [df._jdf.queryExecution().sparkPlan().nodeName() for df in collected]
+    assert last != "TakeOrderedAndProject"
