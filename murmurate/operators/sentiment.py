@@ -101,14 +101,22 @@ def recipe_pipeline(recipe: Recipe, text_col: str = "text", blocklist: bool = Fa
 def fit(recipe: Recipe, train: DataFrame, **kwargs) -> PipelineModel:
     """Fit a recipe on the training rows (class, text).
 
-    The rows are spread over all cores and persisted for the duration of the fit: the vocabulary, IDF
-    and label passes and the solver iterations all read them. If an executor
-    is lost the blocks are recomputed from the source scan.
+    The rows are spread over all cores and persisted for the duration of the fit, and so are
+    their term counts: texts are cut into terms once for the vocabulary and once for the
+    counts, which the IDF and the classifier read several times. If an executor is lost
+    the blocks are recomputed from the source scan.
     """
     cores = train.sparkSession.sparkContext.defaultParallelism
+    stages = recipe_pipeline(recipe, **kwargs).getStages()
+    weigh = next(i for i, stage in enumerate(stages) if isinstance(stage, IDF))
     rows = train.select("class", "text").repartition(cores).persist()
     try:
-        return recipe_pipeline(recipe, **kwargs).fit(rows)
+        counting = Pipeline(stages=stages[:weigh]).fit(rows)
+        counts = counting.transform(rows).select("class", stages[weigh].getInputCol()).persist()
+        try:
+            return PipelineModel([*counting.stages, *Pipeline(stages=stages[weigh:]).fit(counts).stages])
+        finally:
+            counts.unpersist()
     finally:
         rows.unpersist()
 

@@ -128,3 +128,13 @@ def test_views_train_once(spark, sf0001, monkeypatch):
     monkeypatch.setattr(sm, "fit", None)
     assert sv.negative_share_per_window(spark, sf0001).count() > 0
     assert cm.nb_scores(spark, sf0001).count() > 0
+
+
+def test_classifier_reads_kept_term_counts(spark, monkeypatch):
+    rows = spark.createDataFrame([(0, "so bad"), (4, "so good")], "class int, text string")
+    read, fit = [], sm.NaiveBayes.fit
+    monkeypatch.setattr(sm.NaiveBayes, "fit", lambda stage, df: read.append(
+        df._jdf.queryExecution().withCachedData().toString()) or fit(stage, df))
+    sm.fit(sm.Recipe("small"), rows)
+    (plan,) = read
+    assert "tf_1#" in plan.split("InMemoryRelation [")[1].split("]")[0]
