@@ -64,10 +64,8 @@ def ngrams(n: int, input_col: str, output_col: str) -> NGram:
 def term_totals(df: DataFrame, terms_cols: list[str]) -> DataFrame:
     """list_no, term, total (occurrences over all rows) of some lists of terms,
     counted in one pass with partial counts per task first."""
-    def numbered(i: int, name: str) -> Column:
-        return F.transform(name, lambda term: F.struct(F.lit(i).alias("list_no"), term.alias("term")))
-
-    return (df.select(F.inline(F.concat(*(numbered(i, name) for i, name in enumerate(terms_cols)))))
+    lists = df.select(F.posexplode(F.array(*terms_cols)).alias("list_no", "terms"))
+    return (lists.select("list_no", F.explode("terms").alias("term"))
             .groupBy("list_no", "term").agg(F.count(F.lit(1)).alias("total")))
 
 

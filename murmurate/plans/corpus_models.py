@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +19,7 @@ from murmurate.sources import corpus_csv
 from murmurate.sources.tables import read_table
 
 SPLITS = ("train", "validation")
+TRAINED_AT_ONCE = 3  # each training keeps its rows and their term counts in the meantime
 
 
 # ---------------------------------------------------------------- inputs
@@ -277,6 +282,24 @@ def serving_model(spark: SparkSession, data_dir: str, name: str) -> PipelineMode
     return model
 
 
+def side_by_side[T](spark: SparkSession, job: Callable[[str], T], names: Iterable[str]) -> dict[str, T]:
+    """What ``job`` returns for each recipe name, with a few of them run at a time.
+
+    A solver's many short steps leave most cores idle; the texts of another recipe are
+    counted there.
+    """
+    names = sorted(names)
+    # Each thread needs its own copy of the caller's job properties.
+    jobs = [inheritable_thread_target(spark)(lambda name=name: job(name)) for name in names]
+    with ThreadPoolExecutor(TRAINED_AT_ONCE) as pool:
+        return dict(zip(names, pool.map(lambda run: run(), jobs)))
+
+
+def serving_models(spark: SparkSession, data_dir: str) -> dict[str, PipelineModel]:
+    """The saved model of every recipe, by name."""
+    return side_by_side(spark, lambda name: serving_model(spark, data_dir, name), recipes(spark, data_dir))
+
+
 def _scores(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return sm.score(model, rows, ["row_no", "split"])
 
@@ -325,18 +348,17 @@ def ngram_lr_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = corpus(spark, data_dir).persist()
-    parts = []
-    for name in sorted(recipes(spark, data_dir)):
+
+    def accuracy(name: str) -> DataFrame:
         model, _ = fit_recipe(spark, data_dir, name, rows)
         acc = sm.accuracy_by_split(_scores(model, rows))
         out = results_path(spark, data_dir, f"comparison_{name}")
         acc.write.mode("overwrite").parquet(out)
-        parts.append(spark.read.parquet(out).select(F.lit(name).alias("recipe"), "split", "n", "accuracy"))
+        return spark.read.parquet(out).select(F.lit(name).alias("recipe"), "split", "n", "accuracy")
+
+    parts = side_by_side(spark, accuracy, recipes(spark, data_dir))
     rows.unpersist()
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result
+    return reduce(DataFrame.unionByName, parts.values())
 
 
 def model_save_load_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:

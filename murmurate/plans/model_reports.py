@@ -115,9 +115,9 @@ def threshold_counts(scored: DataFrame) -> DataFrame:
 def flag_threshold_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision and recall of the strong-negative flag at each threshold, by recipe."""
     rows = cm.corpus(spark, data_dir).where("split = 'validation'")
-    scored = [sm.score(cm.serving_model(spark, data_dir, name), rows, ["row_no"]).select(
+    scored = [sm.score(model, rows, ["row_no"]).select(
         F.lit(name).alias("recipe"), (F.col("label") == 0).alias("is_first"), "p_negative")
-        for name in sorted(cm.recipes(spark, data_dir))]
+        for name, model in cm.serving_models(spark, data_dir).items()]
     return threshold_counts(reduce(DataFrame.unionByName, scored))
 
 

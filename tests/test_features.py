@@ -82,3 +82,12 @@ def test_only_the_vocabulary_is_sent_to_the_driver(spark, monkeypatch):
     # As the last step, this operator collects the best terms of every task.
     (last,) = [df._jdf.queryExecution().sparkPlan().nodeName() for df in collected]
     assert last != "TakeOrderedAndProject"
+
+
+def test_terms_of_several_lists_are_counted_in_compiled_code(spark):
+    rows = spark.createDataFrame([(["a", "b", "a"], ["a b", "b a"]), ([], ["a b"]), (["b"], [])],
+                                 "one array<string>, two array<string>")
+    totals = fx.term_totals(rows, ["one", "two"])
+    assert sorted(map(tuple, totals.collect())) == [(0, "a", 2), (0, "b", 2), (1, "a b", 2), (1, "b a", 1)]
+    # Functions of single terms are interpreted, term by term.
+    assert "lambdafunction" not in totals._jdf.queryExecution().optimizedPlan().toString()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -38,6 +39,18 @@ def test_report_of_the_saved_models(spark, sf0001):
     assert at_90.n_flagged == nb.where(F.round("p_negative", 5) > 0.9).count()
 
 
+def test_models_are_trained_side_by_side(spark, sf0001, monkeypatch):
+    all_three = threading.Barrier(3)
+
+    def train(spark, data_dir, name):
+        all_three.wait(timeout=60)
+        return f"model of {name}"
+
+    monkeypatch.setattr(cm, "serving_model", train)
+    assert cm.serving_models(spark, sf0001) == {
+        name: f"model of {name}" for name in ("lr", "naive_bayes", "ngrams")}
+
+
 def test_terms_add_up_to_the_score(spark, sf0001):
     model = cm.serving_model(spark, sf0001, "naive_bayes")
     flagged = nb_message_scores(spark, sf0001).where("is_negative")
