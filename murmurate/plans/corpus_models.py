assembled_features: count only known terms, by their index

Symptom: the job shuffled every distinct term of every text, 495 MB for 260,000 training rows, though most of these terms are in no vocabulary and were dropped afterwards.
Evidence: three counting stages wrote 271 MB of row numbers and terms, and one join by term shuffled 119 MB of them again.
Fix: terms are looked up in the vocabulary before they are counted, and counted by index. The recipe bounds the vocabulary, so it is broadcast whatever the size of the corpus.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1440 -> 1251 s, shuffle 3.76 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.82 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 638 -> 604 MB; at 6 GB of input CPU 8266 -> 6317 s, shuffle 21.81 -> 9.05 GB, spill 16.09 -> 2.57 GB, read 4.94 -> 4.94 GB, longest task 88 -> 70 s, peak JVM execution memory of a task 1611 -> 872 MB; with hot keys, at 1 GB of input CPU 1354 -> 1194 s, shuffle 3.76 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.82 GB, longest task 22 -> 26 s, peak JVM execution memory of a task 638 -> 604 MB.

@@ -183,11 +183,23 @@ def idf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-def _row_term_counts(rows: DataFrame, recipe: sm.Recipe) -> list[tuple[int, DataFrame]]:
-    """(n, row_no + term + tf) over all rows, for each order of a recipe."""
-    return [(n, grams.select("row_no", F.explode("grams").alias("term"))
-             .groupBy("row_no", "term").agg(F.count(F.lit(1)).alias("tf")))
-            for n, grams in _recipe_terms(rows, recipe)]
+def _row_term_counts(rows: DataFrame, recipe: sm.Recipe,
+                     vocabulary: DataFrame | None = None) -> list[tuple[int, DataFrame]]:
+    """(n, row_no + term + tf) over all rows, for each order of a recipe.
+
+    With a ``vocabulary`` (n, term, term_index) only its terms are counted, and
+    ``term_index`` stands for ``term``. They are looked up before the counts are shuffled:
+    most terms of a text are in no vocabulary, and an index is shorter than a term. The
+    recipe bounds the vocabulary, so each executor can hold it.
+    """
+    out = []
+    for n, grams in _recipe_terms(rows, recipe):
+        terms, key = grams.select("row_no", F.explode("grams").alias("term")), "term"
+        if vocabulary is not None:
+            known = vocabulary.where(F.col("n") == n).select("term", "term_index")
+            terms, key = terms.join(F.broadcast(known), "term"), "term_index"
+        out.append((n, terms.groupBy("row_no", key).agg(F.count(F.lit(1)).alias("tf"))))
+    return out
 
 
 def term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -218,9 +230,9 @@ def assembled_features(spark: SparkSession, data_dir: str) -> DataFrame:
         offsets[n] = acc
         acc += sizes.get(n, 0)
     parts = []
-    for n, counts in _row_term_counts(rows, recipe):
-        w = idf.where(F.col("n") == n).select("term", "term_index", "idf")
-        parts.append(counts.join(w, "term").select(
+    for n, counts in _row_term_counts(rows, recipe, idf):
+        w = idf.where(F.col("n") == n).select("term_index", "idf")
+        parts.append(counts.join(F.broadcast(w), "term_index").select(
             "row_no", (F.col("term_index") + F.lit(offsets[n])).cast("int").alias("feature_index"),
             (F.col("tf") * F.col("idf")).alias("weight")))
     out = parts[0]

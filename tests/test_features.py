@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from murmurate.operators import features as fx
+from murmurate.plans import corpus_models as cm
+from murmurate.sources.tables import MODEL_RECIPES, TRAIN_ROWS
 
 
 def murmur3_32(data: bytes, seed: int = 42) -> int:
@@ -91,3 +95,36 @@ def test_terms_of_several_lists_are_counted_in_compiled_code(spark):
     assert sorted(map(tuple, totals.collect())) == [(0, "a", 2), (0, "b", 2), (1, "a b", 2), (1, "b a", 1)]
     # Functions of single terms are interpreted, term by term.
     assert "lambdafunction" not in totals._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_assembled_features_shuffle_indices_of_known_terms_only(spark, tmp_path):
+    # Two rows have one number; their terms count together.
+    texts = [(i, f"a b{i % 3} a") for i in range(20)] + [(3, "a b1 c"), (20, ""), (21, None), (22, "x")]
+    spark.createDataFrame([(i, 0, i, "", "", "", text) for i, text in texts], TRAIN_ROWS).write.parquet(
+        f"{tmp_path}/train_rows.parquet")
+    spark.createDataFrame([("ngrams", 2, 3, 5, False, "logistic")], MODEL_RECIPES).write.parquet(
+        f"{tmp_path}/model_recipes.parquet")
+    found = cm.assembled_features(spark, str(tmp_path))
+
+    train = {r.row_no for r in cm.train_validation_split(spark, str(tmp_path)).where("split = 'train'").collect()}
+    n_train = sum(i in train for i, _ in texts)
+    expected, offset = Counter(), 0
+    for n in (1, 2):
+        grams = []
+        for i, text in texts:
+            tokens = (text or "").split(" ")
+            grams.append((i, [" ".join(tokens[k:k + n]) for k in range(len(tokens) - n + 1)]))
+        totals = Counter(t for i, terms in grams if i in train for t in terms)
+        kept = sorted(totals, key=lambda t: (-totals[t], t))[:3]
+        in_rows = Counter(t for i, terms in grams if i in train for t in set(terms))
+        for i, terms in grams:
+            for t in (t for t in terms if t in kept):
+                idf = math.log((n_train + 1) / (in_rows[t] + 1)) if in_rows[t] >= 5 else 0.0
+                expected[i, offset + kept.index(t)] += idf
+        offset += len(kept)
+    rows = found.collect()
+    assert len(rows) == len(expected)
+    assert {(r.row_no, r.feature_index): r.weight for r in rows} == pytest.approx(dict(expected))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(row_no" in plan
+    assert not [line for line in plan.splitlines() if "hashpartitioning" in line and "term#" in line]
