@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -319,13 +319,23 @@ def _scores(model: PipelineModel, rows: DataFrame) -> DataFrame:
 def train_job(spark: SparkSession, data_dir: str, name: str, model_name: str | None = None,
               rows: DataFrame | None = None, **kwargs) -> DataFrame:
     """Fit a recipe on the training split, save it (overwriting), write the
-    accuracy table and return it: split, n, accuracy."""
-    model, rows = fit_recipe(spark, data_dir, name, rows, **kwargs)
-    trained_on = sm.corpus_fingerprint(rows, recipes(spark, data_dir)[name])
-    sm.save(model, model_path(spark, data_dir, model_name or name), trained_on)
-    acc = sm.accuracy_by_split(_scores(model, rows))
-    out = results_path(spark, data_dir, f"accuracy_{model_name or name}")
-    acc.write.mode("overwrite").parquet(out)
+    accuracy table and return it: split, n, accuracy.
+
+    The fit, the fingerprint and the scores each read all rows. Given ``rows`` may come from
+    joins, so they are worked out once and kept until then. They are kept on disk: memory is
+    for the term counts, which a fit reads far more often.
+    """
+    kept = rows.persist(StorageLevel.DISK_ONLY) if rows is not None and not rows.is_cached else None
+    try:
+        model, rows = fit_recipe(spark, data_dir, name, rows, **kwargs)
+        trained_on = sm.corpus_fingerprint(rows, recipes(spark, data_dir)[name])
+        sm.save(model, model_path(spark, data_dir, model_name or name), trained_on)
+        acc = sm.accuracy_by_split(_scores(model, rows))
+        out = results_path(spark, data_dir, f"accuracy_{model_name or name}")
+        acc.write.mode("overwrite").parquet(out)
+    finally:
+        if kept is not None:
+            kept.unpersist()
     return spark.read.parquet(out).select("split", "n", "accuracy")
 
 

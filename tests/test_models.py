@@ -44,6 +44,24 @@ def test_training_reports_both_splits(spark, sf0001):
     assert acc["train"].accuracy > 0.5
 
 
+def test_given_rows_are_worked_out_once(spark, sf0001):
+    from pyspark.sql import functions as F
+
+    worked_out = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def text_of(text):
+        worked_out.add(1)
+        return text
+
+    rows = cm.corpus(spark, sf0001)
+    given = rows.withColumn("text", text_of("text"))
+    found = cm.train_job(spark, sf0001, "naive_bayes", model_name="given_rows", rows=given)
+    assert worked_out.value == rows.count()
+    assert sorted(found.collect()) == sorted(cm.train_naive_bayes_model(spark, sf0001).collect())
+    assert not given.is_cached
+
+
 def test_one_pass_views_equal_their_join_definitions(spark, sf0001):
     from pyspark.sql import functions as F
 
